@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json as _json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
+from pyspark import cloudpickle
+
+# The UDFs below run in Python workers. Shipping this module's code with them
+# (rather than a reference to it) means workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def json_options() -> dict[str, str]:

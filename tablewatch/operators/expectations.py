@@ -396,3 +396,105 @@ def validation_sample(target: Target, limit: int) -> Target:
     """The target cut to its first ``limit`` rows in key order."""
     rows = target.rows().orderBy(*[F.col(k).asc_nulls_last() for k in target.key]).limit(limit)
     return Target(target.name, rows, None, target.key)
+
+
+def _pass_rule(rate: Column, mostly: float | None) -> Column:
+    return F.coalesce(rate <= (F.lit(1.0) - F.lit(1.0 if mostly is None else mostly)), F.lit(False))
+
+
+def expect_not_null(target: Target, mostly: float | None = 1.0) -> DataFrame:
+    """Missing share of every column of the target, in one aggregation."""
+    rows = target.rows()
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(is_missing(rows, c)).alias(f"_m{i}") for i, c in enumerate(rows.columns)
+    ]
+    structs = []
+    for i, c in enumerate(rows.columns):
+        rate = F.try_divide(F.col(f"_m{i}").cast("double"), F.col("_rows").cast("double"))
+        structs.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col("_rows").cast("bigint").alias("row_count"),
+                F.col(f"_m{i}").cast("bigint").alias("missing_count"),
+                round_to(rate, 6).alias("failure_rate"),
+                _pass_rule(rate, mostly).alias("success"),
+            )
+        )
+    return rows.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def expect_between(
+    target: Target, column: str, min_value: float | None, max_value: float | None, mostly: float | None
+) -> DataFrame:
+    """Share of rows missing or outside inclusive bounds, for one column."""
+    rows = target.rows()
+    spec = Expectation("", target.name, 0, BETWEEN, column, min_value, max_value, mostly)
+    agg = rows.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(violation(spec, rows)).alias("bad_count"))
+    rate = F.try_divide(F.col("bad_count").cast("double"), F.col("row_count").cast("double"))
+    return agg.select(
+        F.lit(column).alias("column_name"),
+        F.col("row_count").cast("bigint"),
+        F.col("bad_count").cast("bigint"),
+        round_to(rate, 6).alias("failure_rate"),
+        _pass_rule(rate, mostly).alias("success"),
+    )
+
+
+def expect_row_count(target: Target, min_value: float | None, max_value: float | None) -> DataFrame:
+    """The row count against optional bounds."""
+    rows = target.rows()
+    agg = rows.agg(F.count(F.lit(1)).alias("row_count"))
+    ok = F.lit(True)
+    if min_value is not None:
+        ok = ok & (F.col("row_count") >= F.lit(min_value))
+    if max_value is not None:
+        ok = ok & (F.col("row_count") <= F.lit(max_value))
+    return agg.select(
+        F.col("row_count").cast("bigint"),
+        ok.alias("success"),
+        F.when(ok, F.lit(0.0)).otherwise(F.lit(1.0)).alias("failure_rate"),
+    )
+
+
+def expect_unique_proportion(
+    target: Target, column: str, min_value: float | None, max_value: float | None
+) -> DataFrame:
+    """Distinct non-missing values over max(rows, 1), against optional bounds."""
+    rows = target.rows()
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(F.when(~is_missing(rows, column), F.col(column))).alias("distinct_count"),
+    )
+    prop = F.col("distinct_count").cast("double") / F.greatest(F.col("row_count"), F.lit(1)).cast("double")
+    low = F.lit(0.0 if min_value is None else min_value)
+    above = F.lit(False) if max_value is None else prop > F.lit(max_value)
+    success = (prop >= low) & ~above
+    return agg.select(
+        F.lit(column).alias("column_name"),
+        F.col("distinct_count").cast("bigint"),
+        F.col("row_count").cast("bigint"),
+        round_to(prop, 6).alias("observed_value"),
+        success.alias("success"),
+        F.when(success, F.lit(0.0)).when(above, F.lit(1.0)).otherwise(round_to(F.lit(1.0) - prop, 6)).alias("failure_rate"),
+    )
+
+
+def approx_unique_proportions(target: Target, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct non-missing values of every column with mergeable
+    HyperLogLog++ sketches (one aggregation, no shuffle of values), and their
+    share of the rows."""
+    rows = target.rows()
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.approx_count_distinct(F.when(~is_missing(rows, c), F.col(c)), relative_error).alias(f"_d{i}")
+        for i, c in enumerate(rows.columns)
+    ]
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"_d{i}").cast("bigint").alias("approx_distinct"),
+            F.col("_rows").cast("bigint").alias("row_count"),
+            (F.col(f"_d{i}").cast("double") / F.greatest(F.col("_rows"), F.lit(1)).cast("double")).alias("observed_value"),
+        )
+        for i, c in enumerate(rows.columns)
+    ]
+    return rows.agg(*aggs).select(F.inline(F.array(*structs)))

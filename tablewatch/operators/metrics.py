@@ -214,22 +214,39 @@ def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
         .filter((F.col("total_trips") > 0) & F.col("trip_date").isNotNull())
     )
     p95 = daily_p95(stage_trips(raw, now))
-    return (
-        daily.join(p95, "trip_date", "left")
-        .select(
-            "trip_date",
-            F.col("total_trips").cast("bigint").alias("total_trips"),
-            round_to(F.col("avg_fare"), 2).alias("avg_fare"),
-            round_to(F.col("p95_fare"), 2).alias("p95_fare"),
-            round_to(F.col("avg_distance"), 2).alias("avg_distance"),
-            round_to(F.col("p95_distance"), 2).alias("p95_distance"),
-            round_to(F.col("avg_passengers"), 2).alias("avg_passengers"),
-            round_to(F.col("total_revenue"), 2).alias("total_revenue"),
-            round_to(F.col("avg_total_amount"), 2).alias("avg_total_amount"),
-            round_to(F.col("tip_rate"), 4).alias("tip_rate"),
-            round_to(F.try_divide(F.col("null_fare_count"), F.col("raw_total")), 4).alias("null_fare_pct"),
-            round_to(F.try_divide(F.col("null_distance_count"), F.col("raw_total")), 4).alias("null_distance_pct"),
-            F.lit(now).cast("timestamp_ntz").alias("updated_at"),
-        )
-        .orderBy("trip_date")
+    return _round_mart(daily.join(p95, "trip_date", "left"), now)
+
+
+def daily_mart_from_staged(staged: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:
+    """The daily mart from a published staging view and the raw rows: clean
+    metrics, tip rate and percentiles from ``staged``, null rates from
+    ``raw``, joined by pickup date (one row per date on each side)."""
+    clean = staged.groupBy(_trip_date(presets.PICKUP_COLUMN)).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.avg(presets.FARE_COLUMN).alias("avg_fare"),
+        F.avg(presets.DISTANCE_COLUMN).alias("avg_distance"),
+        F.avg(presets.PASSENGER_COLUMN).alias("avg_passengers"),
+        F.sum(presets.TOTAL_COLUMN).alias("total_revenue"),
+        F.avg(presets.TOTAL_COLUMN).alias("avg_total_amount"),
+        _tip_share(presets.TIP_COLUMN).alias("tip_rate"),
     )
+    joined = clean.join(daily_p95(staged), "trip_date", "left").join(daily_null_counts(raw), "trip_date", "left")
+    return _round_mart(joined, now)
+
+
+def _round_mart(daily: DataFrame, now: dt.datetime) -> DataFrame:
+    return daily.select(
+        "trip_date",
+        F.col("total_trips").cast("bigint").alias("total_trips"),
+        round_to(F.col("avg_fare"), 2).alias("avg_fare"),
+        round_to(F.col("p95_fare"), 2).alias("p95_fare"),
+        round_to(F.col("avg_distance"), 2).alias("avg_distance"),
+        round_to(F.col("p95_distance"), 2).alias("p95_distance"),
+        round_to(F.col("avg_passengers"), 2).alias("avg_passengers"),
+        round_to(F.col("total_revenue"), 2).alias("total_revenue"),
+        round_to(F.col("avg_total_amount"), 2).alias("avg_total_amount"),
+        round_to(F.col("tip_rate"), 4).alias("tip_rate"),
+        round_to(F.try_divide(F.col("null_fare_count"), F.col("raw_total")), 4).alias("null_fare_pct"),
+        round_to(F.try_divide(F.col("null_distance_count"), F.col("raw_total")), 4).alias("null_distance_pct"),
+        F.lit(now).cast("timestamp_ntz").alias("updated_at"),
+    ).orderBy("trip_date")
