@@ -30,8 +30,12 @@ def source_row_count(spark: SparkSession, path: str) -> DataFrame:
 
 def stamp_load(df: DataFrame, run_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Replace the load stamps on every row; other columns are unchanged."""
+    # nullif keeps the stamps nullable, so stamped and unstamped tables share a schema.
     return df.withColumns(
-        {"_run_id": F.lit(run_id).cast("string"), "_loaded_at": F.lit(loaded_at).cast("timestamp_ntz")}
+        {
+            "_run_id": F.nullif(F.lit(run_id), F.lit(None).cast("string")),
+            "_loaded_at": F.nullif(F.lit(loaded_at).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz")),
+        }
     )
 
 

@@ -71,17 +71,16 @@ def raw_counts_query(
     source_dir: str,
     sink: str,
     checkpoint: str,
-    glob: str = "*.parquet",
+    glob: str | None = None,
     files_per_batch: int = 1,
 ):
     """Start the raw-counts stream over trip files arriving in ``source_dir``
-    and run it until every file present has been processed."""
-    trips = (
-        spark.readStream.schema(presets.RAW_TRIP_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(source_dir)
-    )
+    (a folder or a path glob such as ``landing/load*``; ``glob`` filters
+    file names) and run it until every file present has been processed."""
+    reader = spark.readStream.schema(presets.RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    trips = reader.parquet(source_dir)
     counts = trips.groupBy(F.to_date(presets.RAW_PICKUP_COLUMN).alias("trip_date")).agg(
         F.count(F.lit(1)).alias("raw_total"),
         F.count_if(F.col(presets.RAW_FARE_COLUMN).isNull()).alias("null_fare_count"),
@@ -113,19 +112,17 @@ def incident_feed_query(
     sink: str,
     quarantine: str,
     checkpoint: str,
-    glob: str = "*.parquet",
+    glob: str | None = None,
     files_per_batch: int = 1,
 ):
     """Start the incident-feed stream over log-line files (line_id, log_file,
     line) arriving in ``log_dir``. Malformed lines are appended to
     ``quarantine`` with their line ids; blank lines are dropped; accepted
     incidents are counted per (created date, severity)."""
-    lines = (
-        spark.readStream.schema(LOG_TABLE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(log_dir)
-    )
+    reader = spark.readStream.schema(LOG_TABLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.parquet(log_dir)
     parsed = parse_log_lines(lines)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
