@@ -154,15 +154,14 @@ def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
             if target.name not in rows_cols:
                 rows_cols[target.name] = f"_rows_{len(rows_cols)}"
                 aggs.append(F.count_if(target.within(F.lit(True))).alias(rows_cols[target.name]))
-            cond = target.within(offends(test, base))
-            aggs.append(F.count_if(cond).alias(_name(test, "n")))
-            if test.test_name == UNIQUE:
-                aggs.append(F.count_distinct(F.when(cond, F.col(test.column_name))).alias(_name(test, "d")))
+            if test.test_name != UNIQUE:
+                aggs.append(F.count_if(target.within(offends(test, base))).alias(_name(test, "n")))
         structs = []
         for test, target in checks:
-            failing = F.col(_name(test, "n"))
             if test.test_name == UNIQUE:
-                failing = failing - F.col(_name(test, "d"))
+                parts.append(_unique_result(test, target))
+                continue
+            failing = F.col(_name(test, "n"))
             rows = F.col(rows_cols[target.name])
             structs.append(
                 F.struct(
@@ -175,7 +174,8 @@ def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
                     round_to(F.try_divide(failing.cast("double"), rows.cast("double")), 6).alias("failure_rate"),
                 )
             )
-        parts.append(base.agg(*aggs).select(F.inline(F.array(*structs))))
+        if structs:
+            parts.append(base.agg(*aggs).select(F.inline(F.array(*structs))))
     if skipped:
         parts.append(
             spark.createDataFrame(
@@ -191,6 +191,34 @@ def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
     return out.select(*RESULT_COLUMNS)
 
 
+def _result(test: ColumnTest, failing: Column, rows: Column) -> Column:
+    return F.struct(
+        F.lit(test.test_id).alias("test_id"),
+        F.lit(test.model_name).alias("model_name"),
+        F.lit(test.column_name).alias("column_name"),
+        F.lit(test.test_name).alias("test_name"),
+        F.when(failing == 0, F.lit("passed")).otherwise(F.lit("failed")).alias("status"),
+        failing.cast("bigint").alias("failing_rows"),
+        round_to(F.try_divide(failing.cast("double"), rows.cast("double")), 6).alias("failure_rate"),
+    )
+
+
+def _unique_result(test: ColumnTest, target: Target) -> DataFrame:
+    """Non-null rows minus distinct non-null values, from rows counted per
+    value (a one-long buffer per value) rather than a distinct aggregate."""
+    c = F.col(test.column_name)
+    per_value = target.base.groupBy(F.when(target.within(c.isNotNull()), c).alias("_v")).agg(
+        F.count_if(target.within(F.lit(True))).alias("_n")
+    )
+    totals = per_value.agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))).alias("_present"),
+        F.count("_v").alias("_distinct"),
+    )
+    failing = F.coalesce(F.col("_present"), F.lit(0)) - F.col("_distinct")
+    return totals.select(F.inline(F.array(_result(test, failing, F.col("_rows")))))
+
+
 def build_failure_rows(spark, failed_models: list[str]) -> DataFrame:
     """One failed result per model that could not be built: column 'unknown',
     rate 1.0."""

@@ -183,22 +183,37 @@ def _rows_name(target: Target) -> str:
 
 def _aggregates(spec: Expectation, target: Target) -> list[Column]:
     df = target.base
-    t = spec.expectation_type
-    if t in ROW_CHECKS:
+    if spec.expectation_type in ROW_CHECKS:
         return [F.count_if(target.within(violation(spec, df))).alias(_agg_name("bad", spec))]
-    if t == UNIQUE_PROPORTION:
-        present = target.within(~is_missing(df, spec.column_name))
-        return [F.count_distinct(F.when(present, F.col(spec.column_name))).alias(_agg_name("distinct", spec))]
     return []
 
 
+def distinct_and_rows(target: Target, column: str, group: list[Column] | None, distinct_name: str, rows_name: str) -> DataFrame:
+    """Distinct non-missing values of ``column`` and the target's row count
+    (per group), in one pass: rows are counted per (group, value) with a
+    one-long buffer, then the values are counted. Keeping distinct counts
+    out of the fused aggregate stops Spark from keying every other check's
+    buffer by the distinct column."""
+    df = target.base
+    present = target.within(~is_missing(df, column))
+    keys = list(group or [])
+    per_value = df.groupBy(*keys, F.when(present, F.col(column)).alias("_v")).agg(
+        F.count_if(target.within(F.lit(True))).alias("_n")
+    )
+    names = [per_value.columns[i] for i in range(len(keys))]
+    return per_value.groupBy(*names).agg(
+        F.sum("_n").alias(rows_name), F.count("_v").alias(distinct_name)
+    )
+
+
 def evaluate(
     checks: list[tuple[Expectation, Target]],
     group: list[Column] | None = None,
 ) -> DataFrame:
-    """Evaluate checks whose targets share one base DataFrame, in one
-    aggregation. With ``group``, every group is checked as a whole table and
-    the group columns lead each result row."""
+    """Evaluate checks whose targets share one base DataFrame. Row-level
+    checks and row counts share one aggregation; each distinct-count check
+    takes one more pass. With ``group``, every group is checked as a whole
+    table and the group columns lead each result row."""
     if not checks:
         raise ValueError("no checks to evaluate")
     base = checks[0][1].base
@@ -207,15 +222,26 @@ def evaluate(
         targets.setdefault(target.name, target)
     aggs: list[Column] = [F.count_if(t.within(F.lit(True))).alias(_rows_name(t)) for t in targets.values()]
     structs = []
+    parts = []
     for spec, target in checks:
         reason = skip_reason(spec, target.base)
+        if reason is None and spec.expectation_type == UNIQUE_PROPORTION:
+            counted = distinct_and_rows(target, spec.column_name, group, _agg_name("distinct", spec), _rows_name(target))
+            names = [counted.columns[i] for i in range(len(group or []))]
+            parts.append(counted.select(*names, F.inline(F.array(_result_struct(spec, target, None)))))
+            continue
         if reason is None:
             aggs.extend(_aggregates(spec, target))
         structs.append(_result_struct(spec, target, reason))
-    grouped = base.groupBy(*group) if group else base.groupBy()
-    summary = grouped.agg(*aggs)
-    group_names = [summary.columns[i] for i in range(len(group or []))]
-    return summary.select(*group_names, F.inline(F.array(*structs)))
+    if structs:
+        grouped = base.groupBy(*group) if group else base.groupBy()
+        summary = grouped.agg(*aggs)
+        group_names = [summary.columns[i] for i in range(len(group or []))]
+        parts.insert(0, summary.select(*group_names, F.inline(F.array(*structs))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_checks(specs: list[Expectation], targets: dict[str, Target], group: list[Column] | None = None) -> DataFrame:
@@ -480,21 +506,40 @@ def expect_unique_proportion(
 
 
 def approx_unique_proportions(target: Target, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct non-missing values of every column with mergeable
-    HyperLogLog++ sketches (one aggregation, no shuffle of values), and their
-    share of the rows."""
+    """Approximate distinct non-missing values of every column, and their
+    share of the rows.
+
+    Each row is unfolded into one (column, 64-bit value hash) pair per
+    present value, plus one row marker, and a HyperLogLog++ sketch is built
+    per column: a sketch-sized buffer per column group, merged map-side,
+    instead of one buffer holding every column's sketch at once. The few
+    per-column results are then folded into rows with the row count.
+    """
     rows = target.rows()
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.approx_count_distinct(F.when(~is_missing(rows, c), F.col(c)), relative_error).alias(f"_d{i}")
-        for i, c in enumerate(rows.columns)
-    ]
+    names = rows.columns
+    pairs = F.array(
+        F.struct(F.lit(-1).alias("i"), F.lit(0).cast("bigint").alias("h")),
+        *[
+            F.when(~is_missing(rows, c), F.struct(F.lit(i).alias("i"), F.xxhash64(F.col(c)).alias("h")))
+            for i, c in enumerate(names)
+        ],
+    )
+    unfolded = rows.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("_p"))
+    sketches = unfolded.groupBy(F.col("_p.i").alias("i")).agg(
+        F.approx_count_distinct(F.col("_p.h"), relative_error).alias("d"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    folded = sketches.agg(F.map_from_entries(F.collect_list(F.struct("i", "d"))).alias("_d"),
+                          F.max(F.when(F.col("i") == -1, F.col("n"))).alias("_rows"))
+    rows_total = F.coalesce(F.col("_rows"), F.lit(0))
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(f"_d{i}").cast("bigint").alias("approx_distinct"),
-            F.col("_rows").cast("bigint").alias("row_count"),
-            (F.col(f"_d{i}").cast("double") / F.greatest(F.col("_rows"), F.lit(1)).cast("double")).alias("observed_value"),
+            F.coalesce(F.element_at(F.col("_d"), F.lit(i)), F.lit(0)).cast("bigint").alias("approx_distinct"),
+            rows_total.cast("bigint").alias("row_count"),
+            (F.coalesce(F.element_at(F.col("_d"), F.lit(i)), F.lit(0)).cast("double")
+             / F.greatest(rows_total, F.lit(1)).cast("double")).alias("observed_value"),
         )
-        for i, c in enumerate(rows.columns)
+        for i, c in enumerate(names)
     ]
-    return rows.agg(*aggs).select(F.inline(F.array(*structs)))
+    return folded.select(F.inline(F.array(*structs)))

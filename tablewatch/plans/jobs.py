@@ -157,17 +157,20 @@ def join_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every load in load order into an empty stored mart; each load
-    recomputes only the dates it touches. The load list is one row per run."""
+    """Merge the latest load into a stored mart that holds every earlier
+    load: the stored state is first published from the rows loaded before
+    it (stamped with the time of the previous load), then the latest load
+    recomputes only the dates it touches and upserts them."""
     raw = _raw(spark, folder)
     root = posixpath.join(run_folder(spark, "mart_merge"), presets.MART_MODEL)
-    loads = raw.groupBy("_run_id").agg(F.max("_loaded_at").alias("at")).orderBy("at", "_run_id").collect()
-    result = None
-    for load in loads:
-        result = MODELS.merge_daily_mart(spark, raw, root, load["_run_id"], NOW)
-    if result is None:
+    last = raw.groupBy("_run_id").agg(F.max("_loaded_at").alias("at")).orderBy(F.desc("at"), F.desc("_run_id")).first()
+    if last is None:
         return spark.createDataFrame([], MODELS.MART_SCHEMA)
-    return result.orderBy("trip_date")
+    earlier = raw.filter(F.col("_loaded_at") < F.lit(last["at"]))
+    previous = earlier.agg(F.max("_loaded_at").alias("at")).first()["at"]
+    if previous is not None:
+        versions.publish(M.daily_mart(earlier, previous), root)
+    return MODELS.merge_daily_mart(spark, raw, root, last["_run_id"], NOW).orderBy("trip_date")
 
 
 def raw_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,6 +291,7 @@ def test_positive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every contract and expectation failure of the run."""
     targets, failed = _built_targets(spark, folder)
     results = C.run_tests(_tests(spark, folder), targets)
     if failed:
@@ -364,8 +368,14 @@ def failure_trend_7d(spark: SparkSession, folder: str) -> DataFrame:
     return EN.failure_trend_7d(_incidents(spark, folder), AS_OF)
 
 
+def _failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The run's failures, computed once and checkpointed: later steps read
+    them several times, and they are one row per failed check."""
+    return union_failures(spark, folder).checkpoint(eager=True)
+
+
 def attach_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return EN.attach_trend(union_failures(spark, folder), EN.failure_trend_7d(_incidents(spark, folder), AS_OF))
+    return EN.attach_trend(_failures(spark, folder), EN.failure_trend_7d(_incidents(spark, folder), AS_OF))
 
 
 def attribute_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,10 +388,11 @@ def sanitize_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_context(spark: SparkSession, folder: str) -> DataFrame:
-    return EN.build_context(
-        union_failures(spark, folder), _incidents(spark, folder), read_table(spark, folder, "model_definitions"),
+    context = EN.build_context(
+        _failures(spark, folder), _incidents(spark, folder), read_table(spark, folder, "model_definitions"),
         RUN_ID, NOW, AS_OF,
     )
+    return context.checkpoint(eager=True)
 
 
 def render_report(spark: SparkSession, folder: str) -> DataFrame:
