@@ -319,40 +319,44 @@ def suite_summary(results: DataFrame, expectations: DataFrame, run_id: str) -> D
     )
 
 
-def offending_samples(specs: list[Expectation], targets: dict[str, Target], limit: int = 10) -> DataFrame:
+def offending_samples(specs: list[Expectation], targets: dict[str, Target], limit: int = 10) -> DataFrame | None:
     """Up to ``limit`` offending rows per not-null or range check, in target
     key order: suite_name, position, sample_rank and the row as JSON plus its
     key columns.
 
-    Each row is exploded once per check it offends and ranked per check.
-    Spark pushes the rank limit below the shuffle (a per-partition top-k
-    before the exchange), so a check that nearly every row offends still
-    moves only ``limit`` rows per task.
+    Checks whose targets share a base table take one pass over it: each row
+    is exploded once per check it offends (restricted to the check's
+    target) and ranked per check. Spark pushes the rank limit below the
+    shuffle (a per-partition top-k before the exchange), so a check that
+    nearly every row offends still moves only ``limit`` rows per task.
     """
-    parts = []
-    by_target: dict[str, list[Expectation]] = {}
+    by_base: dict[int, list[tuple[Expectation, Target]]] = {}
     for spec in specs:
         target = targets.get(spec.table_name)
         if target is None or spec.expectation_type not in ROW_CHECKS or skip_reason(spec, target.base) is not None:
             continue
-        by_target.setdefault(spec.table_name, []).append(spec)
-    for name, group in by_target.items():
-        target = targets[name]
-        rows = target.rows()
+        by_base.setdefault(id(target.base), []).append((spec, target))
+    parts = []
+    for group in by_base.values():
+        base = group[0][1].base
+        key = group[0][1].key
         tags = F.array(
             *[
-                F.when(violation(s, rows), F.struct(F.lit(s.suite_name).alias("suite_name"), F.lit(s.position).alias("position")))
-                for s in group
+                F.when(
+                    t.within(violation(s, base)),
+                    F.struct(F.lit(s.suite_name).alias("suite_name"), F.lit(s.position).alias("position")),
+                )
+                for s, t in group
             ]
         )
-        exploded = rows.select(
-            *[F.col(k) for k in target.key],
-            row_json(*rows.columns).alias("row_json"),
+        exploded = base.select(
+            *[F.col(k) for k in key],
+            row_json(*base.columns).alias("row_json"),
             F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("_check"),
-        ).select("_check.suite_name", "_check.position", "row_json", *target.key)
-        w = Window.partitionBy("suite_name", "position").orderBy(*[F.col(k).asc_nulls_last() for k in target.key])
+        ).select("_check.suite_name", "_check.position", "row_json", *key)
+        w = Window.partitionBy("suite_name", "position").orderBy(*[F.col(k).asc_nulls_last() for k in key])
         ranked = exploded.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= limit)
-        parts.append(ranked.select("suite_name", "position", "sample_rank", "row_json", *[F.col(k) for k in target.key]))
+        parts.append(ranked.select("suite_name", "position", "sample_rank", "row_json", *[F.col(k) for k in key]))
     if not parts:
         return None
     out = parts[0]

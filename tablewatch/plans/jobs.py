@@ -49,7 +49,10 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _targets(spark: SparkSession, folder: str) -> dict[str, Target]:
-    return trip_targets(_raw(spark, folder), NOW)
+    """Trip targets with the mart computed once: it is one row per date and
+    several checks read it, so it is checkpointed instead of recomputed."""
+    raw = _raw(spark, folder)
+    return trip_targets(raw, NOW, mart=M.daily_mart(raw, NOW).checkpoint(eager=True))
 
 
 def _built_targets(spark: SparkSession, folder: str) -> tuple[dict[str, Target], list[str]]:
