@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result plain SQL can state.
+"""SQL that states the result of each query that plain SQL can state.
 
 Each ``<query>.sql`` file here computes what the query of that name returns,
 over the input tables registered as views under their own names, with the
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
