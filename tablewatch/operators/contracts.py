@@ -81,9 +81,10 @@ def _accepted(test: ColumnTest, df: DataFrame) -> Column:
     c = F.col(test.column_name)
     values = [v for v in (test.accepted_values or ()) if v is not None]
     if test.quote is False:
+        # A value that is not a number equals no listed number.
         numbers = [float(v) for v in values]
-        return c.cast("double").isin(numbers)
-    return c.cast("string").isin(values)
+        return F.coalesce(c.try_cast("double").isin(numbers), F.lit(False))
+    return F.coalesce(c.cast("string").isin(values), F.lit(False))
 
 
 def skip_reason(test: ColumnTest, target: Target | None) -> str | None:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablewatch.functions import is_missing, round_to, row_json
+from tablewatch.functions import is_missing, json_options, round_to
 from tablewatch.operators.targets import Target
 
 NOT_NULL = "expect_column_values_to_not_be_null"
@@ -351,12 +351,18 @@ def offending_samples(specs: list[Expectation], targets: dict[str, Target], limi
         )
         exploded = base.select(
             *[F.col(k) for k in key],
-            row_json(*base.columns).alias("row_json"),
+            F.struct(*base.columns).alias("_row"),
             F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("_check"),
-        ).select("_check.suite_name", "_check.position", "row_json", *key)
+        ).select("_check.suite_name", "_check.position", "_row", *key)
         w = Window.partitionBy("suite_name", "position").orderBy(*[F.col(k).asc_nulls_last() for k in key])
         ranked = exploded.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= limit)
-        parts.append(ranked.select("suite_name", "position", "sample_rank", "row_json", *[F.col(k) for k in key]))
+        # Rows become JSON only after the limit: ten per check, not every offender.
+        parts.append(
+            ranked.select(
+                "suite_name", "position", "sample_rank", F.to_json("_row", json_options()).alias("row_json"),
+                *[F.col(k) for k in key],
+            )
+        )
     if not parts:
         return None
     out = parts[0]

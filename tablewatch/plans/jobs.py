@@ -76,8 +76,9 @@ def _incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    loaded = INC.load_incidents(_incidents(spark, folder)).drop("position")
-    return R.filter_incidents(loaded, AS_OF)
+    """The incident history as reports read it, filtered with the default
+    report settings."""
+    return R.filter_incidents(INC.incident_rows(_incidents(spark, folder)), AS_OF)
 
 
 # Sources and staging

@@ -66,10 +66,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], INCIDENT_SCHEMA)
 
 
+def incident_rows(incidents: DataFrame) -> DataFrame:
+    """Stored incidents with the rate as a percentage (the report input)."""
+    return with_rate_pct(incidents.select(*INCIDENT_COLUMNS))
+
+
 def load_incidents(incidents: DataFrame) -> DataFrame:
     """Every stored incident for reporting, with the rate as a percentage and
     its place newest first (ties by incident id)."""
-    df = with_rate_pct(incidents.select(*INCIDENT_COLUMNS))
+    df = incident_rows(incidents)
     return with_position(
         df, [F.col("created_at").desc_nulls_last(), F.col("incident_id").asc_nulls_last()]
     )

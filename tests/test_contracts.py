@@ -91,6 +91,14 @@ def test_accepted_values_numeric_and_text(spark):
     assert out == [("a1", "7", 2), ("a2", "N ", 1), ("a2", "y", 1)]
 
 
+def test_numeric_list_on_text_counts_non_numbers_as_unaccepted(spark):
+    df = spark.createDataFrame([(1, "1"), (2, "2.0"), (3, "x"), (4, None)], "k int, v string")
+    targets = {"m": Target("m", df, None, ["k"])}
+    tests = _tests(spark, [("a", "m", "v", "accepted_values", ["1", "2"], False, None)])
+    assert C.run_tests(tests, targets).collect()[0].failing_rows == 1
+    assert [tuple(r) for r in C.accepted_values_violations(tests, targets).collect()] == [("a", "x", 1)]
+
+
 def test_unique_lists_repeated_values(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "k int, v string")
     targets = {"m": Target("m", df, None, ["k"])}
