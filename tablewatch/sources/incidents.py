@@ -41,6 +41,10 @@ JSON_FIELDS = [
 ]
 
 
+# Largest batch whose ids are broadcast when checking which are stored.
+MAX_BATCH = 1_000_000
+
+
 @dataclass
 class SinkOutcome:
     sink: str
@@ -135,12 +139,16 @@ def append_incidents(spark: SparkSession, batch: DataFrame, store_path: str) ->
     Returns the rows added (read back from the files this append wrote) and
     the sink's outcome. A failing write is reported, not raised.
     """
-    existing = read_store(spark, store_path).select("incident_id").distinct()
-    fresh = (
-        batch.select(*INCIDENT_COLUMNS)
-        .dropDuplicates(["incident_id"])
-        .join(existing, "incident_id", "left_anti")
-    )
+    candidates = batch.select(*INCIDENT_COLUMNS).dropDuplicates(["incident_id"])
+    # A batch holds at most one incident per declared check, so its ids are
+    # small and bounded: broadcast them to pick the matching stored ids
+    # without shuffling the store, then drop those from the batch.
+    ids = candidates.select("incident_id")
+    if ids.limit(MAX_BATCH + 1).count() > MAX_BATCH:
+        stored = read_store(spark, store_path).select("incident_id")
+    else:
+        stored = read_store(spark, store_path).select("incident_id").join(F.broadcast(ids), "incident_id", "left_semi")
+    fresh = candidates.join(stored.distinct(), "incident_id", "left_anti")
     part = f"append-{uuid.uuid4().hex}"
     staging = posixpath.join(store_path.rstrip("/") + "_appends", part)
     try:
