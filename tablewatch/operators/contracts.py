@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
 from tablewatch.functions import round_to
-from tablewatch.operators.targets import Target
+from tablewatch.operators.targets import CompiledChecks, Target
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -130,12 +130,13 @@ def offends(test: ColumnTest, df: DataFrame) -> Column:
 
 
 def _name(test: ColumnTest, kind: str) -> str:
-    return f"_{kind}_{abs(hash(test.test_id))}"
+    return f"_test_{kind}_{abs(hash(test.test_id))}"
 
 
-def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
-    """One result row per declared test: status, failing rows, and the share
-    of the model's rows that fail."""
+def compile_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[list[CompiledChecks], list[tuple[ColumnTest, str]]]:
+    """Tests compiled per distinct base table (one aggregation each; each
+    uniqueness test a pass of its own), and the tests that are skipped with
+    their reasons."""
     by_base: dict[int, list[tuple[ColumnTest, Target]]] = {}
     skipped: list[tuple[ColumnTest, str]] = []
     for test in tests:
@@ -145,45 +146,41 @@ def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
             skipped.append((test, reason))
             continue
         by_base.setdefault(id(target.base), []).append((test, target))
-    spark = next(iter(targets.values())).base.sparkSession
-    parts = []
+    compiled = []
     for checks in by_base.values():
         base = checks[0][1].base
-        rows_cols = {}
+        rows_cols: dict[str, str] = {}
         aggs = []
-        for test, target in checks:
-            if target.name not in rows_cols:
-                rows_cols[target.name] = f"_rows_{len(rows_cols)}"
-                aggs.append(F.count_if(target.within(F.lit(True))).alias(rows_cols[target.name]))
-            if test.test_name != UNIQUE:
-                aggs.append(F.count_if(target.within(offends(test, base))).alias(_name(test, "n")))
         structs = []
+        separate = []
         for test, target in checks:
             if test.test_name == UNIQUE:
-                parts.append(_unique_result(test, target))
+                separate.append(_unique_result(test, target))
                 continue
-            failing = F.col(_name(test, "n"))
-            rows = F.col(rows_cols[target.name])
-            structs.append(
-                F.struct(
-                    F.lit(test.test_id).alias("test_id"),
-                    F.lit(test.model_name).alias("model_name"),
-                    F.lit(test.column_name).alias("column_name"),
-                    F.lit(test.test_name).alias("test_name"),
-                    F.when(failing == 0, F.lit("passed")).otherwise(F.lit("failed")).alias("status"),
-                    failing.cast("bigint").alias("failing_rows"),
-                    round_to(F.try_divide(failing.cast("double"), rows.cast("double")), 6).alias("failure_rate"),
-                )
-            )
-        if structs:
-            parts.append(base.agg(*aggs).select(F.inline(F.array(*structs))))
+            if target.name not in rows_cols:
+                rows_cols[target.name] = f"_test_rows_{target.name}"
+                aggs.append(F.count_if(target.within(F.lit(True))).alias(rows_cols[target.name]))
+            aggs.append(F.count_if(target.within(offends(test, base))).alias(_name(test, "n")))
+            structs.append(_result(test, F.col(_name(test, "n")), F.col(rows_cols[target.name])))
+        compiled.append(CompiledChecks(base, aggs, structs, separate))
+    return compiled, skipped
+
+
+def skipped_rows(spark, skipped: list[tuple[ColumnTest, str]]) -> DataFrame:
+    return spark.createDataFrame(
+        [(t.test_id, t.model_name, t.column_name, t.test_name, "skipped", None, None) for t, _ in skipped],
+        RESULT_SCHEMA,
+    )
+
+
+def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
+    """One result row per declared test: status, failing rows, and the share
+    of the model's rows that fail."""
+    compiled, skipped = compile_tests(tests, targets)
+    spark = next(iter(targets.values())).base.sparkSession
+    parts = [c.result() for c in compiled]
     if skipped:
-        parts.append(
-            spark.createDataFrame(
-                [(t.test_id, t.model_name, t.column_name, t.test_name, "skipped", None, None) for t, _ in skipped],
-                RESULT_SCHEMA,
-            )
-        )
+        parts.append(skipped_rows(spark, skipped))
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = parts[0]

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablewatch.functions import is_missing, json_options, round_to
-from tablewatch.operators.targets import Target
+from tablewatch.operators.targets import CompiledChecks, Target
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
@@ -206,14 +206,13 @@ def distinct_and_rows(target: Target, column: str, group: list[Column] | None, d
     )
 
 
-def evaluate(
+def compile_checks(
     checks: list[tuple[Expectation, Target]],
     group: list[Column] | None = None,
-) -> DataFrame:
-    """Evaluate checks whose targets share one base DataFrame. Row-level
-    checks and row counts share one aggregation; each distinct-count check
-    takes one more pass. With ``group``, every group is checked as a whole
-    table and the group columns lead each result row."""
+) -> CompiledChecks:
+    """Compile checks whose targets share one base DataFrame. Row-level
+    checks and row counts become aggregates of one aggregation; each
+    distinct-count check is a separate pass."""
     if not checks:
         raise ValueError("no checks to evaluate")
     base = checks[0][1].base
@@ -222,26 +221,51 @@ def evaluate(
         targets.setdefault(target.name, target)
     aggs: list[Column] = [F.count_if(t.within(F.lit(True))).alias(_rows_name(t)) for t in targets.values()]
     structs = []
-    parts = []
+    separate = []
     for spec, target in checks:
         reason = skip_reason(spec, target.base)
         if reason is None and spec.expectation_type == UNIQUE_PROPORTION:
             counted = distinct_and_rows(target, spec.column_name, group, _agg_name("distinct", spec), _rows_name(target))
             names = [counted.columns[i] for i in range(len(group or []))]
-            parts.append(counted.select(*names, F.inline(F.array(_result_struct(spec, target, None)))))
+            separate.append(counted.select(*names, F.inline(F.array(_result_struct(spec, target, None)))))
             continue
         if reason is None:
             aggs.extend(_aggregates(spec, target))
         structs.append(_result_struct(spec, target, reason))
-    if structs:
-        grouped = base.groupBy(*group) if group else base.groupBy()
-        summary = grouped.agg(*aggs)
-        group_names = [summary.columns[i] for i in range(len(group or []))]
-        parts.insert(0, summary.select(*group_names, F.inline(F.array(*structs))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return CompiledChecks(base, aggs, structs, separate, list(group or []))
+
+
+def evaluate(
+    checks: list[tuple[Expectation, Target]],
+    group: list[Column] | None = None,
+) -> DataFrame:
+    """Evaluate checks whose targets share one base DataFrame. With
+    ``group``, every group is checked as a whole table and the group
+    columns lead each result row."""
+    return compile_checks(checks, group).result()
+
+
+def compile_by_base(specs: list[Expectation], targets: dict[str, Target]) -> tuple[list[CompiledChecks], list[Expectation]]:
+    """Compiled checks per distinct base table, and the specs whose target
+    table is unknown."""
+    by_base: dict[int, list[tuple[Expectation, Target]]] = {}
+    unknown: list[Expectation] = []
+    for spec in specs:
+        target = targets.get(spec.table_name)
+        if target is None:
+            unknown.append(spec)
+            continue
+        by_base.setdefault(id(target.base), []).append((spec, target))
+    return [compile_checks(c) for c in by_base.values()], unknown
+
+
+def unknown_target_rows(spark, unknown: list[Expectation]) -> DataFrame:
+    rows = [
+        (s.suite_name, s.position, s.expectation_type, s.column_name, "skipped", None, None, None,
+         f"unknown table: {s.table_name}")
+        for s in unknown
+    ]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def run_checks(specs: list[Expectation], targets: dict[str, Target], group: list[Column] | None = None) -> DataFrame:
@@ -260,13 +284,7 @@ def run_checks(specs: list[Expectation], targets: dict[str, Target], group: list
     if unknown:
         if group:
             raise ValueError(f"unknown target tables: {sorted({s.table_name for s in unknown})}")
-        spark = next(iter(targets.values())).base.sparkSession
-        rows = [
-            (s.suite_name, s.position, s.expectation_type, s.column_name, "skipped", None, None, None,
-             f"unknown table: {s.table_name}")
-            for s in unknown
-        ]
-        parts.append(spark.createDataFrame(rows, RESULT_SCHEMA))
+        parts.append(unknown_target_rows(next(iter(targets.values())).base.sparkSession, unknown))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -397,14 +415,19 @@ def suite_failures(
     run_id: str,
     suite_name: str | None = None,
     limit: int = 10,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """One failure record per failed expectation, with up to ``limit``
-    offending rows as JSON objects for not-null and range checks."""
+    offending rows as JSON objects for not-null and range checks.
+    ``results`` may pass the suites' results when they are computed
+    already."""
     specs = load_specs(expectations, suite_name)
     spark = expectations.sparkSession
     if not specs:
         return spark.createDataFrame([], FAILURE_SCHEMA)
-    failed = run_checks(specs, targets).filter(F.col("status") == "failed")
+    if results is None:
+        results = run_checks(specs, targets)
+    failed = results.filter(F.col("status") == "failed")
     samples = offending_samples(specs, targets, limit)
     if samples is not None:
         lists = samples.groupBy("suite_name", "position").agg(

@@ -38,6 +38,49 @@ class Target:
         return self.condition & cond
 
 
+@dataclass
+class CompiledChecks:
+    """Checks over one base table, compiled to aggregate columns of a single
+    aggregation and result structs read from its row(s); ``separate`` holds
+    results that need a pass of their own (exact distinct counts)."""
+
+    base: DataFrame
+    aggs: list[Column]
+    structs: list[Column]
+    separate: list[DataFrame] = field(default_factory=list)
+    group: list[Column] = field(default_factory=list)
+
+    def summary(self) -> DataFrame:
+        grouped = self.base.groupBy(*self.group) if self.group else self.base.groupBy()
+        return grouped.agg(*self.aggs)
+
+    def result(self, summary: DataFrame | None = None) -> DataFrame:
+        """The result rows, from ``summary`` when it has been computed
+        already (it must hold this object's aggregate columns)."""
+        parts = list(self.separate)
+        if self.structs:
+            row = summary if summary is not None else self.summary()
+            names = [row.columns[i] for i in range(len(self.group))]
+            parts.insert(0, row.select(*names, F.inline(F.array(*self.structs))))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+
+def shared_summary(compiled: list[CompiledChecks]) -> DataFrame:
+    """One aggregation over a base for several compiled check sets (of
+    different families), checkpointed: it is one row, read once per set."""
+    base = compiled[0].base
+    if any(c.base is not base or c.group for c in compiled):
+        raise ValueError("shared summaries need one base and no grouping")
+    seen: dict[str, Column] = {}
+    for c in compiled:
+        for agg in c.aggs:
+            seen.setdefault(str(agg), agg)
+    return base.agg(*seen.values()).checkpoint(eager=True)
+
+
 def staging_condition() -> Column:
     """The staging filters as one condition over cast trips: required columns
     present, a positive fare, dropoff strictly after pickup."""

@@ -295,83 +295,17 @@ def test_positive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every contract and expectation failure of the run."""
+    """Every contract and expectation failure of the run; both families
+    share one aggregation per table."""
     targets, failed = _built_targets(spark, folder)
-    results = C.run_tests(_tests(spark, folder), targets)
+    ex = read_table(spark, folder, "expectations")
+    results, suite_results = QR.run_check_families(_tests(spark, folder), E.load_specs(ex), targets)
     if failed:
         results = results.unionByName(C.build_failure_rows(spark, failed))
-    suites = E.suite_failures(read_table(spark, folder, "expectations"), targets, RUN_ID)
+    suites = E.suite_failures(ex, targets, RUN_ID, results=suite_results)
     return _union_failures(C.contract_failures(results, RUN_ID), suites)
 
 
-# Incident reports
-
-
-def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return INC.load_incidents(_incidents(spark, folder))
-
-
-def load_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = INC.load_incidents_json(read_table(spark, folder, "incident_log"))
-    return good
-
-
-def filter_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return _report_rows(spark, folder)
-
-
-def incident_display(spark: SparkSession, folder: str) -> DataFrame:
-    return R.incident_display(_report_rows(spark, folder))
-
-
-def incident_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """The detail view of the most recent incident (smallest id on a tie)."""
-    loaded = INC.load_incidents(_incidents(spark, folder))
-    first = loaded.filter(F.col("position") == 1).select("incident_id").first()
-    if first is None:
-        return R.incident_detail(loaded.drop("position"), "")
-    return R.incident_detail(loaded.drop("position"), first["incident_id"])
-
-
-def incident_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return R.incident_kpis(_report_rows(spark, folder))
-
-
-def severity_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.severity_daily_counts(_report_rows(spark, folder))
-
-
-def severity_trend_dense(spark: SparkSession, folder: str) -> DataFrame:
-    return R.severity_trend_dense(_report_rows(spark, folder), AS_OF)
-
-
-def distinct_check_types(spark: SparkSession, folder: str) -> DataFrame:
-    return R.distinct_check_types(_incidents(spark, folder))
-
-
-def sort_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sort_incidents(_report_rows(spark, folder), "time", False)
-
-
-def incident_feed(spark: SparkSession, folder: str) -> DataFrame:
-    work = run_folder(spark, "incident_feed")
-    return STREAM.incident_feed(
-        spark,
-        folder,
-        posixpath.join(work, "counts"),
-        posixpath.join(work, "quarantine"),
-        posixpath.join(work, "checkpoint"),
-        glob="incident_log*.parquet",
-    )
-
-
-# Enrichment, diagnosis and incidents
-
-
-def failure_trend_7d(spark: SparkSession, folder: str) -> DataFrame:
-    return EN.failure_trend_7d(_incidents(spark, folder), AS_OF)
-
-
 def _failures(spark: SparkSession, folder: str) -> DataFrame:
     """The run's failures, computed once and checkpointed: later steps read
     them several times, and they are one row per failed check."""

@@ -22,7 +22,7 @@ from tablewatch.operators import contracts, expectations
 from tablewatch.operators.diagnosis import DiagnosisFn, diagnose_failures, diagnosis_from_replies
 from tablewatch.operators.enrichment import build_context, render_report
 from tablewatch.operators.incidents import FAILURE_SCHEMA, alert_payloads, build_incidents, incident_id, union_failures
-from tablewatch.operators.targets import Target, staging_condition
+from tablewatch.operators.targets import Target, shared_summary, staging_condition
 from tablewatch.plans.models import materialize_models
 from tablewatch.sources import incidents as store
 from tablewatch.sources.trips import ingest_trips
@@ -82,17 +82,30 @@ def quality_run(
         failures.append(_stage_failure(spark, contracts.BUILD_TEST, "contract", run_id, err))
 
     cast_targets = _targets(raw, now, mart)
+    contract_results, suite_results = None, None
     try:
-        tests = contracts.load_tests(column_tests)
-        results = _persist(contracts.run_tests(tests, cast_targets), posixpath.join(work, "contract_results"))
-        failures.append(contracts.contract_failures(results, run_id))
+        contract_results, suite_results = run_check_families(
+            contracts.load_tests(column_tests), expectations.load_specs(expectations_table), cast_targets
+        )
+        contract_results = _persist(contract_results, posixpath.join(work, "contract_results"))
+        suite_results = _persist(suite_results, posixpath.join(work, "suite_results"))
+    except Exception:
+        # Fused evaluation failed: run each family on its own so that one
+        # family's failure does not stop the other.
+        contract_results, suite_results = None, None
+    try:
+        if contract_results is None:
+            tests = contracts.load_tests(column_tests)
+            contract_results = _persist(contracts.run_tests(tests, cast_targets), posixpath.join(work, "contract_results_alone"))
+        failures.append(contracts.contract_failures(contract_results, run_id))
     except Exception as err:
         report.stage_errors["run_contracts"] = err
         failures.append(_stage_failure(spark, "run_contracts", "contract", run_id, err))
 
     try:
         suite_failed = _persist(
-            expectations.suite_failures(expectations_table, cast_targets, run_id), posixpath.join(work, "suite_failures")
+            expectations.suite_failures(expectations_table, cast_targets, run_id, results=suite_results),
+            posixpath.join(work, "suite_failures"),
         )
         failures.append(suite_failed)
     except Exception as err:
@@ -130,6 +143,46 @@ def quality_run(
     return report
 
 
+def run_check_families(
+    tests: list[contracts.ColumnTest],
+    specs: list[expectations.Expectation],
+    targets: dict[str, Target],
+) -> tuple[DataFrame, DataFrame]:
+    """Column tests and expectations evaluated together: every check of
+    either family over one base table is an aggregate of a single
+    aggregation, so the staged and cast trips are scanned once for both
+    families. Returns (contract results, suite results)."""
+    contract_sets, skipped = contracts.compile_tests(tests, targets)
+    suite_sets, unknown = expectations.compile_by_base(specs, targets)
+    by_base: dict[int, list] = {}
+    for compiled in contract_sets + suite_sets:
+        if compiled.structs:
+            by_base.setdefault(id(compiled.base), []).append(compiled)
+    summaries = {key: shared_summary(group) for key, group in by_base.items()}
+    spark = next(iter(targets.values())).base.sparkSession
+
+    def gather(sets, extra, schema, columns):
+        parts = [c.result(summaries.get(id(c.base))) for c in sets]
+        if extra is not None:
+            parts.append(extra)
+        if not parts:
+            return spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*columns)
+
+    contract_results = gather(
+        contract_sets, contracts.skipped_rows(spark, skipped) if skipped else None,
+        contracts.RESULT_SCHEMA, contracts.RESULT_COLUMNS,
+    )
+    suite_results = gather(
+        suite_sets, expectations.unknown_target_rows(spark, unknown) if unknown else None,
+        expectations.RESULT_SCHEMA, expectations.RESULT_COLUMNS,
+    )
+    return contract_results, suite_results
+
+
 def _targets(raw: DataFrame, now: dt.datetime, mart: DataFrame | None) -> dict[str, Target]:
     from tablewatch.operators.staging import cast_and_rename
 

@@ -43,7 +43,7 @@ def test_sample_bad_rows_are_the_first_offenders(spark, odd, cast_rows):
                 bad |= col.map(lambda v: not _missing(v) and v > spec.max_value)
         expected = rows[bad].sort_values(["trip_id", "_loaded_at"]).head(10)
         got_keys = [(t, l) for _, t, l in sorted(samples)]
-        assert got_keys == list(zip(expected.trip_id, expected._loaded_at.dt.to_pydatetime()))
+        assert got_keys == [(t, l.to_pydatetime()) for t, l in zip(expected.trip_id, expected._loaded_at)]
 
 
 def test_suite_by_day_equals_the_suite_on_each_day(spark, sf001):

@@ -150,3 +150,15 @@ def test_approximate_distinct_on_odd_rows(spark, odd):
     for column in cast.base.columns:
         exact = cast.base.filter(~jobs.E.is_missing(cast.base, column)).select(column).distinct().count()
         assert abs(approx[column] - exact) <= 0.05 * exact, column
+
+
+def test_check_families_together_equal_each_alone(spark, odd):
+    raw = spark.read.parquet(f"{odd}/taxi_trips.parquet")
+    targets = trip_targets(raw, NOW)
+    from tablewatch.operators import contracts as C
+
+    tests = C.load_tests(spark.read.parquet(f"{odd}/column_tests.parquet"))
+    specs = E.load_specs(spark.read.parquet(f"{odd}/expectations.parquet"))
+    together_c, together_e = QR.run_check_families(tests, specs, targets)
+    assert sorted(map(tuple, together_c.collect()), key=repr) == sorted(map(tuple, C.run_tests(tests, targets).collect()), key=repr)
+    assert sorted(map(tuple, together_e.collect()), key=repr) == sorted(map(tuple, E.run_checks(specs, targets).collect()), key=repr)
