@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
 from tablewatch.functions import round_to
-from tablewatch.operators.targets import CompiledChecks, Target
+from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -152,17 +152,23 @@ def compile_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[
         rows_cols: dict[str, str] = {}
         aggs = []
         structs = []
-        separate = []
+        items, columns, distinct_structs = [], {}, []
         for test, target in checks:
             if test.test_name == UNIQUE:
-                separate.append(_unique_result(test, target))
+                key = _name(test, "u")
+                items.append(DistinctItem(key, target, test.column_name, F.col(test.column_name).isNotNull()))
+                failing = counted(f"n:{key}") - counted(f"d:{key}")
+                columns[key] = failing.alias(key)
+                rows_name = f"_test_rows_{target.name}"
+                columns[rows_name] = counted(f"rows:{target.name}").alias(rows_name)
+                distinct_structs.append(_result(test, F.col(key), F.col(rows_name)))
                 continue
             if target.name not in rows_cols:
                 rows_cols[target.name] = f"_test_rows_{target.name}"
                 aggs.append(F.count_if(target.within(F.lit(True))).alias(rows_cols[target.name]))
             aggs.append(F.count_if(target.within(offends(test, base))).alias(_name(test, "n")))
             structs.append(_result(test, F.col(_name(test, "n")), F.col(rows_cols[target.name])))
-        compiled.append(CompiledChecks(base, aggs, structs, separate))
+        compiled.append(CompiledChecks(base, aggs, structs, [], [], items, list(columns.values()), distinct_structs))
     return compiled, skipped
 
 
@@ -201,22 +207,6 @@ def _result(test: ColumnTest, failing: Column, rows: Column) -> Column:
     )
 
 
-def _unique_result(test: ColumnTest, target: Target) -> DataFrame:
-    """Non-null rows minus distinct non-null values, from rows counted per
-    value (a one-long buffer per value) rather than a distinct aggregate."""
-    c = F.col(test.column_name)
-    per_value = target.base.groupBy(F.when(target.within(c.isNotNull()), c).alias("_v")).agg(
-        F.count_if(target.within(F.lit(True))).alias("_n")
-    )
-    totals = per_value.agg(
-        F.sum("_n").alias("_rows"),
-        F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))).alias("_present"),
-        F.count("_v").alias("_distinct"),
-    )
-    failing = F.coalesce(F.col("_present"), F.lit(0)) - F.col("_distinct")
-    return totals.select(F.inline(F.array(_result(test, failing, F.col("_rows")))))
-
-
 def build_failure_rows(spark, failed_models: list[str]) -> DataFrame:
     """One failed result per model that could not be built: column 'unknown',
     rate 1.0."""

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablewatch.functions import is_missing, json_options, round_to
-from tablewatch.operators.targets import CompiledChecks, Target
+from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
@@ -222,17 +222,27 @@ def compile_checks(
     aggs: list[Column] = [F.count_if(t.within(F.lit(True))).alias(_rows_name(t)) for t in targets.values()]
     structs = []
     separate = []
+    items, columns, distinct_structs = [], {}, []
     for spec, target in checks:
         reason = skip_reason(spec, target.base)
         if reason is None and spec.expectation_type == UNIQUE_PROPORTION:
-            counted = distinct_and_rows(target, spec.column_name, group, _agg_name("distinct", spec), _rows_name(target))
-            names = [counted.columns[i] for i in range(len(group or []))]
-            separate.append(counted.select(*names, F.inline(F.array(_result_struct(spec, target, None)))))
+            if group:
+                rows = distinct_and_rows(target, spec.column_name, group, _agg_name("distinct", spec), _rows_name(target))
+                names = [rows.columns[i] for i in range(len(group))]
+                separate.append(rows.select(*names, F.inline(F.array(_result_struct(spec, target, None)))))
+                continue
+            key = _agg_name("distinct", spec)
+            items.append(DistinctItem(key, target, spec.column_name, ~is_missing(base, spec.column_name)))
+            columns[key] = counted(f"d:{key}").alias(key)
+            columns[_rows_name(target)] = counted(f"rows:{target.name}").alias(_rows_name(target))
+            distinct_structs.append(_result_struct(spec, target, None))
             continue
         if reason is None:
             aggs.extend(_aggregates(spec, target))
         structs.append(_result_struct(spec, target, reason))
-    return CompiledChecks(base, aggs, structs, separate, list(group or []))
+    return CompiledChecks(
+        base, aggs, structs, separate, list(group or []), items, list(columns.values()), distinct_structs
+    )
 
 
 def evaluate(

@@ -49,19 +49,28 @@ class CompiledChecks:
     structs: list[Column]
     separate: list[DataFrame] = field(default_factory=list)
     group: list[Column] = field(default_factory=list)
+    # Exact distinct counts, all served by one distinct_pass over the base:
+    # the items, the columns read from its row, and the result structs.
+    distinct_items: list = field(default_factory=list)
+    distinct_columns: list[Column] = field(default_factory=list)
+    distinct_structs: list[Column] = field(default_factory=list)
 
     def summary(self) -> DataFrame:
         grouped = self.base.groupBy(*self.group) if self.group else self.base.groupBy()
         return grouped.agg(*self.aggs)
 
-    def result(self, summary: DataFrame | None = None) -> DataFrame:
-        """The result rows, from ``summary`` when it has been computed
-        already (it must hold this object's aggregate columns)."""
+    def result(self, summary: DataFrame | None = None, distinct: DataFrame | None = None) -> DataFrame:
+        """The result rows, from ``summary`` and ``distinct`` when they have
+        been computed already (they must hold this object's aggregates and
+        distinct keys)."""
         parts = list(self.separate)
         if self.structs:
             row = summary if summary is not None else self.summary()
             names = [row.columns[i] for i in range(len(self.group))]
             parts.insert(0, row.select(*names, F.inline(F.array(*self.structs))))
+        if self.distinct_items:
+            counts = distinct if distinct is not None else distinct_pass(self.base, self.distinct_items)
+            parts.append(counts.select(*self.distinct_columns).select(F.inline(F.array(*self.distinct_structs))))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -81,6 +90,63 @@ def shared_summary(compiled: list[CompiledChecks]) -> DataFrame:
     return base.agg(*seen.values()).checkpoint(eager=True)
 
 
+@dataclass(frozen=True)
+class DistinctItem:
+    """One exact distinct count wanted from a base table: the distinct
+    values of ``column`` on the target's rows where ``present`` holds."""
+
+    key: str
+    target: Target
+    column: str
+    present: Column
+
+
+def value_key(df: DataFrame, column: str) -> Column:
+    """A value as text that is equal exactly when the values are equal
+    (floating zero is normalised, as Spark's distinct does)."""
+    from pyspark.sql.types import FractionalType
+
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, FractionalType):
+        c = F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def distinct_pass(base: DataFrame, items: list[DistinctItem]) -> DataFrame:
+    """Exact distinct counts for several columns and targets of one base
+    table in a single pass, as one row with a map column ``_counts``:
+
+    * ``rows:<target>`` -> rows of the target,
+    * ``n:<key>`` -> rows where the item's value is present,
+    * ``d:<key>`` -> distinct present values.
+
+    Each row emits one (key, value) pair per item it has a value for, plus
+    one marker per target; pairs are counted per (key, value) with map-side
+    combining, then per key. The shuffle carries each column's distinct
+    values once, and no other aggregate is keyed by them.
+    """
+    targets: dict[str, Target] = {}
+    for item in items:
+        targets.setdefault(item.target.name, item.target)
+    pair = lambda k, v: F.struct(F.lit(k).alias("k"), v.cast("string").alias("v"))
+    pairs = [F.when(t.within(F.lit(True)), pair(f"rows:{name}", F.lit(None))) for name, t in targets.items()]
+    for item in items:
+        cond = item.target.within(item.present)
+        pairs.append(F.when(cond, pair(f"n:{item.key}", F.lit(None))))
+        pairs.append(F.when(cond, pair(f"d:{item.key}", value_key(base, item.column))))
+    unfolded = base.select(F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("_p"))
+    per_value = unfolded.groupBy(F.col("_p.k").alias("k"), F.col("_p.v").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    per_key = per_value.groupBy("k").agg(
+        F.when(F.col("k").startswith("d:"), F.count("v")).otherwise(F.sum("c")).cast("bigint").alias("n")
+    )
+    return per_key.agg(F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias("_counts"))
+
+
+def counted(key: str) -> Column:
+    """A count from :func:`distinct_pass`'s map (0 when the key is absent)."""
+    return F.coalesce(F.element_at(F.col("_counts"), F.lit(key)), F.lit(0)).cast("bigint")
+
+
 def staging_condition() -> Column:
     """The staging filters as one condition over cast trips: required columns
     present, a positive fare, dropoff strictly after pickup."""

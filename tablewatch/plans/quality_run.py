@@ -22,7 +22,7 @@ from tablewatch.operators import contracts, expectations
 from tablewatch.operators.diagnosis import DiagnosisFn, diagnose_failures, diagnosis_from_replies
 from tablewatch.operators.enrichment import build_context, render_report
 from tablewatch.operators.incidents import FAILURE_SCHEMA, alert_payloads, build_incidents, incident_id, union_failures
-from tablewatch.operators.targets import Target, shared_summary, staging_condition
+from tablewatch.operators.targets import Target, distinct_pass, shared_summary, staging_condition
 from tablewatch.plans.models import materialize_models
 from tablewatch.sources import incidents as store
 from tablewatch.sources.trips import ingest_trips
@@ -150,19 +150,26 @@ def run_check_families(
 ) -> tuple[DataFrame, DataFrame]:
     """Column tests and expectations evaluated together: every check of
     either family over one base table is an aggregate of a single
-    aggregation, so the staged and cast trips are scanned once for both
-    families. Returns (contract results, suite results)."""
+    aggregation, and every exact distinct count over it comes from one more
+    pass, so the staged and cast trips are scanned twice for both families,
+    however many checks they hold. Returns (contract results, suite results)."""
     contract_sets, skipped = contracts.compile_tests(tests, targets)
     suite_sets, unknown = expectations.compile_by_base(specs, targets)
     by_base: dict[int, list] = {}
     for compiled in contract_sets + suite_sets:
-        if compiled.structs:
-            by_base.setdefault(id(compiled.base), []).append(compiled)
-    summaries = {key: shared_summary(group) for key, group in by_base.items()}
+        by_base.setdefault(id(compiled.base), []).append(compiled)
+    summaries, distincts = {}, {}
+    for key, group in by_base.items():
+        with_aggs = [c for c in group if c.structs]
+        if with_aggs:
+            summaries[key] = shared_summary(with_aggs)
+        items = [item for c in group for item in c.distinct_items]
+        if items:
+            distincts[key] = distinct_pass(group[0].base, items).checkpoint(eager=True)
     spark = next(iter(targets.values())).base.sparkSession
 
     def gather(sets, extra, schema, columns):
-        parts = [c.result(summaries.get(id(c.base))) for c in sets]
+        parts = [c.result(summaries.get(id(c.base)), distincts.get(id(c.base))) for c in sets]
         if extra is not None:
             parts.append(extra)
         if not parts:
