@@ -101,44 +101,57 @@ class DistinctItem:
     present: Column
 
 
-def value_key(df: DataFrame, column: str) -> Column:
-    """A value as text that is equal exactly when the values are equal
-    (floating zero is normalised, as Spark's distinct does)."""
+def value_typed(df: DataFrame, column: str) -> Column:
+    """A column's value for distinct counting (floating zero normalised, as
+    Spark's distinct does)."""
     from pyspark.sql.types import FractionalType
 
     c = F.col(column)
     if isinstance(df.schema[column].dataType, FractionalType):
         c = F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+    return c
 
 
 def distinct_pass(base: DataFrame, items: list[DistinctItem]) -> DataFrame:
     """Exact distinct counts for several columns and targets of one base
-    table in a single pass, as one row with a map column ``_counts``:
+    table, as one row with a map column ``_counts``:
 
     * ``rows:<target>`` -> rows of the target,
     * ``n:<key>`` -> rows where the item's value is present,
     * ``d:<key>`` -> distinct present values.
 
-    Each row emits one (key, value) pair per item it has a value for, plus
-    one marker per target; pairs are counted per (key, value) with map-side
-    combining, then per key. The shuffle carries each column's distinct
-    values once, and no other aggregate is keyed by them.
+    Each item is one column-pruned pass: rows are counted per value with a
+    one-long buffer (map-side combined), then the values are counted, so no
+    other aggregate is ever keyed by the distinct column. (Unfolding all
+    items into one pass of (item, value) pairs reads the table once, but
+    costs more in row expansion than the extra narrow scans.)
     """
-    targets: dict[str, Target] = {}
+    parts = []
     for item in items:
-        targets.setdefault(item.target.name, item.target)
-    pair = lambda k, v: F.struct(F.lit(k).alias("k"), v.cast("string").alias("v"))
-    pairs = [F.when(t.within(F.lit(True)), pair(f"rows:{name}", F.lit(None))) for name, t in targets.items()]
-    for item in items:
-        cond = item.target.within(item.present)
-        pairs.append(F.when(cond, pair(f"n:{item.key}", F.lit(None))))
-        pairs.append(F.when(cond, pair(f"d:{item.key}", value_key(base, item.column))))
-    unfolded = base.select(F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("_p"))
-    per_value = unfolded.groupBy(F.col("_p.k").alias("k"), F.col("_p.v").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    per_key = per_value.groupBy("k").agg(
-        F.when(F.col("k").startswith("d:"), F.count("v")).otherwise(F.sum("c")).cast("bigint").alias("n")
-    )
+        target = item.target
+        per_value = base.groupBy(F.when(target.within(item.present), value_typed(base, item.column)).alias("_v")).agg(
+            F.count_if(target.within(F.lit(True))).alias("_n")
+        )
+        totals = per_value.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))), F.lit(0)).alias("present"),
+            F.count("_v").alias("distinct"),
+        )
+        parts.append(
+            totals.select(
+                F.explode(
+                    F.array(
+                        F.struct(F.lit(f"rows:{target.name}").alias("k"), F.col("rows").cast("bigint").alias("n")),
+                        F.struct(F.lit(f"n:{item.key}").alias("k"), F.col("present").cast("bigint").alias("n")),
+                        F.struct(F.lit(f"d:{item.key}").alias("k"), F.col("distinct").cast("bigint").alias("n")),
+                    )
+                ).alias("_e")
+            ).select("_e.k", "_e.n")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    per_key = out.groupBy("k").agg(F.max("n").alias("n"))
     return per_key.agg(F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias("_counts"))
 
 
