@@ -13,7 +13,7 @@ from tablewatch.functions.numeric import (
     round_to_int,
     shortest_double_text,
 )
-from tablewatch.functions.text import clean_reply_text, fixed_decimals, iso_utc_text
+from tablewatch.functions.text import clean_reply_text, fixed_decimals, iso_utc_text, wall_clock
 from tablewatch.functions.json import is_json_object, json_options, row_json, utc_from_iso
 
 __all__ = [
@@ -29,4 +29,5 @@ __all__ = [
     "row_json",
     "shortest_double_text",
     "utc_from_iso",
+    "wall_clock",
 ]

@@ -18,6 +18,13 @@ def fixed_decimals(x: Column, n: int) -> Column:
     return round_to(x, n).cast(f"decimal(38,{n})").cast("string")
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime (UTC wall clock),
+    built from its text so that no time zone of the Python process or of
+    the session can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def iso_utc_text(ts: Column) -> Column:
     """A UTC wall-clock timestamp as ISO-8601 text with microseconds and
     a '+00:00' offset."""

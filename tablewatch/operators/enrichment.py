@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch import presets
-from tablewatch.functions import fixed_decimals, iso_utc_text, round_to
+from tablewatch.functions import fixed_decimals, iso_utc_text, round_to, wall_clock
 
 TREND_TYPE = "array<struct<date:string,avg_failure_rate:double>>"
 MODEL_NOT_FOUND = "Model SQL not found."
@@ -34,8 +34,8 @@ def failure_trend_7d(incidents: DataFrame, as_of: dt.date, days: int = 7) -> Dat
     return (
         incidents.filter(
             F.col("column_name").isNotNull()
-            & (created >= F.lit(lo).cast("timestamp_ntz"))
-            & (created < F.lit(hi).cast("timestamp_ntz"))
+            & (created >= wall_clock(lo))
+            & (created < wall_clock(hi))
         )
         .groupBy("column_name", "check_name", F.to_date(created).alias("trend_date"))
         .agg(round_to(F.avg(rate), 6).alias("avg_failure_rate"))
@@ -173,7 +173,7 @@ def build_context(
     ctx = base.join(trend, ["column_name", "check_name"], "left").join(attributed, "column_name", "left")
     return ctx.select(
         F.lit(run_id).alias("run_id"),
-        iso_utc_text(F.lit(now).cast("timestamp_ntz")).alias("run_timestamp"),
+        iso_utc_text(wall_clock(now)).alias("run_timestamp"),
         "check_name",
         "check_type",
         "column_name",

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.functions import fixed_decimals, round_to
+from tablewatch.functions import fixed_decimals, round_to, wall_clock
 from tablewatch.operators.diagnosis import DIAGNOSIS_FIELDS, fallback_struct
 
 FAILURE_SCHEMA = (
@@ -67,7 +67,7 @@ def build_incidents(context: DataFrame, diagnoses: DataFrame | None, now: dt.dat
         "column_name",
         "failure_rate",
         *[F.col(f"_diag.{f}").alias(f) for f in DIAGNOSIS_FIELDS],
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        wall_clock(now).alias("created_at"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch import presets
-from tablewatch.functions import round_to
+from tablewatch.functions import round_to, wall_clock
 from tablewatch.operators.staging import cast_and_rename, stage_trips
 
 MART_COLUMNS = [
@@ -248,5 +248,5 @@ def _round_mart(daily: DataFrame, now: dt.datetime) -> DataFrame:
         round_to(F.col("tip_rate"), 4).alias("tip_rate"),
         round_to(F.try_divide(F.col("null_fare_count"), F.col("raw_total")), 4).alias("null_fare_pct"),
         round_to(F.try_divide(F.col("null_distance_count"), F.col("raw_total")), 4).alias("null_distance_pct"),
-        F.lit(now).cast("timestamp_ntz").alias("updated_at"),
+        wall_clock(now).alias("updated_at"),
     ).orderBy("trip_date")

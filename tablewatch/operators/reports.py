@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.functions import wall_clock
 from tablewatch.operators.ordering import with_position
 
 SEVERITIES = ["critical", "warning", "info"]
@@ -62,7 +63,7 @@ def filter_incidents(
         lo = dt.datetime.combine(start, dt.time())
         hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
         created = F.col("created_at")
-        cond = cond & (created >= F.lit(lo).cast("timestamp_ntz")) & (created < F.lit(hi).cast("timestamp_ntz"))
+        cond = cond & (created >= wall_clock(lo)) & (created < wall_clock(hi))
     if severities is None:
         severities = list(SEVERITIES)
     if severities:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from tablewatch import presets
-from tablewatch.functions import round_to_int
+from tablewatch.functions import round_to_int, wall_clock
 
 
 def _cast(df: DataFrame, source: str, target_type: str) -> Column:
@@ -41,7 +41,7 @@ def cast_and_rename(
     null.
     """
     exprs = [_cast(raw, source, t).alias(name) for name, source, t in columns]
-    exprs.append(F.lit(now).cast("timestamp_ntz").alias(stamp_column))
+    exprs.append(wall_clock(now).alias(stamp_column))
     return raw.select(*exprs)
 
 

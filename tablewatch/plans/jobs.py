@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch import presets
+from tablewatch.functions import wall_clock
 from tablewatch.operators import contracts as C
 from tablewatch.operators import diagnosis as D
 from tablewatch.operators import enrichment as EN
@@ -170,7 +171,7 @@ def daily_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     last = raw.groupBy("_run_id").agg(F.max("_loaded_at").alias("at")).orderBy(F.desc("at"), F.desc("_run_id")).first()
     if last is None:
         return spark.createDataFrame([], MODELS.MART_SCHEMA)
-    earlier = raw.filter(F.col("_loaded_at") < F.lit(last["at"]))
+    earlier = raw.filter(F.col("_loaded_at") < wall_clock(last["at"]))
     previous = earlier.agg(F.max("_loaded_at").alias("at")).first()["at"]
     if previous is not None:
         versions.publish(M.daily_mart(earlier, previous), root)

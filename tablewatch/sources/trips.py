@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch import presets
+from tablewatch.functions import wall_clock
 from tablewatch.sources import versions
 
 
@@ -34,7 +35,7 @@ def stamp_load(df: DataFrame, run_id: str, loaded_at: dt.datetime) -> DataFrame:
     return df.withColumns(
         {
             "_run_id": F.nullif(F.lit(run_id), F.lit(None).cast("string")),
-            "_loaded_at": F.nullif(F.lit(loaded_at).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz")),
+            "_loaded_at": F.nullif(wall_clock(loaded_at), F.lit(None).cast("timestamp_ntz")),
         }
     )
 

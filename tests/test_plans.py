@@ -162,3 +162,19 @@ def test_check_families_together_equal_each_alone(spark, odd):
     together_c, together_e = QR.run_check_families(tests, specs, targets)
     assert sorted(map(tuple, together_c.collect()), key=repr) == sorted(map(tuple, C.run_tests(tests, targets).collect()), key=repr)
     assert sorted(map(tuple, together_e.collect()), key=repr) == sorted(map(tuple, E.run_checks(specs, targets).collect()), key=repr)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    names = ["daily_mart", "cast_and_rename", "load_incidents_json", "failure_trend_7d", "filter_incidents", "incident_kpis"]
+
+    def run():
+        return {n: sorted(map(tuple, getattr(jobs, n)(spark, odd).collect()), key=repr) for n in names}
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n in names:
+        assert repr(other[n]) == repr(utc[n]), n
