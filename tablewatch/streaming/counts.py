@@ -66,6 +66,12 @@ def latest_epoch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 RAW_COUNTS_SCHEMA = "trip_date date, raw_total bigint, null_fare_count bigint, null_distance_count bigint"
 
 
+def _trigger(writer, every: str | None):
+    """Run until the files present are processed, or keep running with a
+    micro-batch every ``every`` (for example '60 seconds')."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def raw_counts_query(
     spark: SparkSession,
     source_dir: str,
@@ -73,6 +79,7 @@ def raw_counts_query(
     checkpoint: str,
     glob: str | None = None,
     files_per_batch: int = 1,
+    every: str | None = None,
 ):
     """Start the raw-counts stream over trip files arriving in ``source_dir``
     (a folder or a path glob such as ``landing/load*``; ``glob`` filters
@@ -86,13 +93,8 @@ def raw_counts_query(
         F.count_if(F.col(presets.RAW_FARE_COLUMN).isNull()).alias("null_fare_count"),
         F.count_if(F.col(presets.RAW_DISTANCE_COLUMN).isNull()).alias("null_distance_count"),
     )
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_epoch_writer(sink))
+    return _trigger(writer, every).start()
 
 
 def raw_counts_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, glob: str = "*.parquet") -> DataFrame:
@@ -114,6 +116,7 @@ def incident_feed_query(
     checkpoint: str,
     glob: str | None = None,
     files_per_batch: int = 1,
+    every: str | None = None,
 ):
     """Start the incident-feed stream over log-line files (line_id, log_file,
     line) arriving in ``log_dir``. Malformed lines are appended to
@@ -140,13 +143,8 @@ def incident_feed_query(
         finally:
             batch.unpersist()
 
-    return (
-        parsed.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, every).start()
 
 
 def incident_feed(spark: SparkSession, log_dir: str, sink: str, quarantine: str, checkpoint: str, glob: str = "*.parquet") -> DataFrame:

@@ -150,3 +150,25 @@ def test_incident_feed_equals_batch(spark, odd):
     assert quarantined.count() == bad.count() > 0
     rerun = STREAM.incident_feed(spark, os.path.join(landing, "log_*"), *args)
     assert sorted(map(tuple, rerun.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_continuous_trigger_keeps_counting_until_stopped(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    work = _fresh()
+    landing = os.path.join(work, "landing")
+    raw.write.parquet(os.path.join(landing, "load000.parquet"))
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    query = STREAM.raw_counts_query(spark, os.path.join(landing, "load*"), sink, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = STREAM.latest_epoch(spark, sink, STREAM.RAW_COUNTS_SCHEMA)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, M.daily_null_counts(raw).collect()), key=repr)
+
+
+def test_command_line_lists_every_job():
+    from tablewatch.__main__ import job_names
+
+    names = job_names()
+    assert "quality_run" in names and "daily_mart" in names and len(names) == len(set(names)) >= 60
