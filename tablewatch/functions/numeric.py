@@ -48,16 +48,12 @@ def shortest_double_text(x: Column) -> Column:
     as plain decimals through a decimal cast.
     """
     text = x.cast("string")
-    plain = F.when(
-        F.abs(x) >= F.lit(1e7),
-        F.concat(F.format_string("%.0f", x), F.lit(".0")),
-    ).otherwise(
-        F.regexp_replace(
-            F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""),
-            r"\.$",
-            ".0",
-        )
+    # Below 1e20 the decimal form holds every digit of the shortest text;
+    # doubles that large are whole numbers, printed without exponent.
+    as_decimal = F.regexp_replace(
+        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
     )
+    plain = F.when(F.abs(x) < F.lit(1e20), as_decimal).otherwise(F.concat(F.format_string("%.0f", x), F.lit(".0")))
     return F.when(x.isNull(), F.lit(None)).when(
         F.isnan(x) | F.lower(text).contains("infinity"), text
     ).when(text.contains("E"), plain).otherwise(text)

@@ -129,3 +129,14 @@ def test_inject_faults_is_repeatable(spark, sf001):
     nulled = [r for r in a if r.trip_id != -1 and r.fare_amount is None]
     expected = sum(1 for r in cast.collect() if r.fare_amount is None or S.md5_bucket_text("drill", "fare", r.trip_id) < 0.15)
     assert len(nulled) == expected
+
+
+def test_shortest_text_reads_back_without_exponent(spark):
+    from tablewatch.functions import shortest_double_text
+
+    values = [15.0, 3.03, 0.0001, 1.5e-05, 12345678.5, 1e7, -2.5e-7, 0.0, 123456789012.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(shortest_double_text(F.col("x")).alias("t")).collect()]
+    assert got[:2] == ["15.0", "3.03"]
+    for value, text in zip(values, got):
+        assert float(text) == value and "E" not in text and "." in text
