@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewatch import presets
 from tablewatch.operators.metrics import daily_mart
 from tablewatch.operators.staging import cast_and_rename
+from tablewatch.sources.tables import checkpointed
 
 
 @dataclass
@@ -87,7 +88,7 @@ def shared_summary(compiled: list[CompiledChecks]) -> DataFrame:
     for c in compiled:
         for agg in c.aggs:
             seen.setdefault(str(agg), agg)
-    return base.agg(*seen.values()).checkpoint(eager=True)
+    return checkpointed(base.agg(*seen.values()))
 
 
 @dataclass(frozen=True)

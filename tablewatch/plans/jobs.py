@@ -34,7 +34,7 @@ from tablewatch.plans import quality_run as QR
 from tablewatch.sources import incidents as INC
 from tablewatch.sources import trips as TRIPS
 from tablewatch.sources import versions
-from tablewatch.sources.tables import read_table, run_folder, table_path
+from tablewatch.sources.tables import checkpointed, read_table, run_folder, table_path
 from tablewatch.streaming import counts as STREAM
 
 NOW = dt.datetime(2024, 1, 31, 6, 0, 0)
@@ -53,7 +53,7 @@ def _targets(spark: SparkSession, folder: str) -> dict[str, Target]:
     """Trip targets with the mart computed once: it is one row per date and
     several checks read it, so it is checkpointed instead of recomputed."""
     raw = _raw(spark, folder)
-    return trip_targets(raw, NOW, mart=M.daily_mart(raw, NOW).checkpoint(eager=True))
+    return trip_targets(raw, NOW, mart=checkpointed(M.daily_mart(raw, NOW)))
 
 
 def _built_targets(spark: SparkSession, folder: str) -> tuple[dict[str, Target], list[str]]:
@@ -378,7 +378,7 @@ def failure_trend_7d(spark: SparkSession, folder: str) -> DataFrame:
 def _failures(spark: SparkSession, folder: str) -> DataFrame:
     """The run's failures, computed once and checkpointed: later steps read
     them several times, and they are one row per failed check."""
-    return union_failures(spark, folder).checkpoint(eager=True)
+    return checkpointed(union_failures(spark, folder))
 
 
 def attach_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,7 +399,7 @@ def build_context(spark: SparkSession, folder: str) -> DataFrame:
         _failures(spark, folder), _incidents(spark, folder), read_table(spark, folder, "model_definitions"),
         RUN_ID, NOW, AS_OF,
     )
-    return context.checkpoint(eager=True)
+    return checkpointed(context)
 
 
 def render_report(spark: SparkSession, folder: str) -> DataFrame:

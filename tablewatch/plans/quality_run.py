@@ -27,6 +27,7 @@ from tablewatch.plans.models import materialize_models
 from tablewatch.sources import incidents as store
 from tablewatch.sources.trips import ingest_trips
 from tablewatch.sources import versions
+from tablewatch.sources.tables import checkpointed
 
 
 @dataclass
@@ -165,7 +166,7 @@ def run_check_families(
             summaries[key] = shared_summary(with_aggs)
         items = [item for c in group for item in c.distinct_items]
         if items:
-            distincts[key] = distinct_pass(group[0].base, items).checkpoint(eager=True)
+            distincts[key] = checkpointed(distinct_pass(group[0].base, items))
     spark = next(iter(targets.values())).base.sparkSession
 
     def gather(sets, extra, schema, columns):

@@ -41,6 +41,14 @@ def shared_root(spark: SparkSession) -> str:
     return current
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder, with
+    its lineage cut; meant for small intermediate results read several
+    times. Survives the loss of any executor, unlike a local checkpoint."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return posixpath.join(shared_root(spark), "tablewatch", job, uuid.uuid4().hex)
