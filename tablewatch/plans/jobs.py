@@ -49,11 +49,14 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "taxi_trips")
 
 
-def _targets(spark: SparkSession, folder: str) -> dict[str, Target]:
-    """Trip targets with the mart computed once: it is one row per date and
-    several checks read it, so it is checkpointed instead of recomputed."""
+def _targets(spark: SparkSession, folder: str, materialize_mart: bool = False) -> dict[str, Target]:
+    """The trip targets. The mart stays lazy (computed only if a check reads
+    it) unless ``materialize_mart``: jobs whose checks read it several times
+    compute it once and checkpoint it, as it is one row per date."""
     raw = _raw(spark, folder)
-    return trip_targets(raw, NOW, mart=checkpointed(M.daily_mart(raw, NOW)))
+    if materialize_mart:
+        return trip_targets(raw, NOW, mart=checkpointed(M.daily_mart(raw, NOW)))
+    return trip_targets(raw, NOW)
 
 
 def _built_targets(spark: SparkSession, folder: str) -> tuple[dict[str, Target], list[str]]:
@@ -193,12 +196,12 @@ def run_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_suites(spark: SparkSession, folder: str) -> DataFrame:
-    return E.all_suites(read_table(spark, folder, "expectations"), _targets(spark, folder))
+    return E.all_suites(read_table(spark, folder, "expectations"), _targets(spark, folder, materialize_mart=True))
 
 
 def suite_summary(spark: SparkSession, folder: str) -> DataFrame:
     ex = read_table(spark, folder, "expectations")
-    return E.suite_summary(E.all_suites(ex, _targets(spark, folder)), ex, RUN_ID)
+    return E.suite_summary(E.all_suites(ex, _targets(spark, folder, materialize_mart=True)), ex, RUN_ID)
 
 
 def suite_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +393,7 @@ def attribute_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sanitize_samples(spark: SparkSession, folder: str) -> DataFrame:
-    failures = E.suite_failures(read_table(spark, folder, "expectations"), _targets(spark, folder), RUN_ID)
+    failures = E.suite_failures(read_table(spark, folder, "expectations"), _targets(spark, folder, materialize_mart=True), RUN_ID)
     return EN.sanitize_samples(failures)
 
 
