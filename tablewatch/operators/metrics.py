@@ -250,3 +250,41 @@ def _round_mart(daily: DataFrame, now: dt.datetime) -> DataFrame:
         round_to(F.try_divide(F.col("null_distance_count"), F.col("raw_total")), 4).alias("null_distance_pct"),
         wall_clock(now).alias("updated_at"),
     ).orderBy("trip_date")
+
+
+def redelivered_records(
+    raw: DataFrame,
+    record_key: str = "trip_id",
+    run: str = "_run_id",
+    loaded_at: str = "_loaded_at",
+) -> DataFrame:
+    """Per load run: its rows, the rows whose record was already delivered by
+    an earlier load (same key, earlier load time), the rows that repeat
+    another row of the same run exactly, and the share of re-delivered rows.
+
+    One window per record key finds its first load time (a key repeats a few
+    times at most, so no window group is large); exact repeats within a run
+    are counted with a grouping on the whole row, combined map-side. Both
+    inflate the daily mart, which keeps every row.
+    """
+    first = F.min(F.col(loaded_at)).over(Window.partitionBy(record_key))
+    marked = raw.withColumn("_redelivered", F.col(loaded_at) > first)
+    per_run = marked.groupBy(run).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_redelivered")).alias("redelivered_rows"),
+        F.max(loaded_at).alias("loaded_at"),
+    )
+    copies = (
+        raw.groupBy(*raw.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(run)
+        .agg(F.sum(F.col("_n") - F.lit(1)).alias("exact_copy_rows"))
+    )
+    return per_run.join(copies, run, "left").select(
+        F.col(run).alias("run_id"),
+        "loaded_at",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("redelivered_rows").cast("bigint").alias("redelivered_rows"),
+        F.coalesce(F.col("exact_copy_rows"), F.lit(0)).cast("bigint").alias("exact_copy_rows"),
+        round_to(F.col("redelivered_rows") / F.col("rows"), 6).alias("redelivered_share"),
+    )

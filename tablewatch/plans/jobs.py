@@ -181,6 +181,12 @@ def daily_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     return MODELS.merge_daily_mart(spark, raw, root, last["_run_id"], NOW).orderBy("trip_date")
 
 
+def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run, the rows it delivered again after an earlier load and
+    its exact repeated rows."""
+    return M.redelivered_records(_raw(spark, folder))
+
+
 def raw_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "raw_counts_stream")
     return STREAM.raw_counts_stream(

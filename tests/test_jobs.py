@@ -129,3 +129,21 @@ def test_contract_failures_match_failed_tests(spark, sf001):
     assert sorted((f.check_name, f.column_name, f.failure_rate) for f in failures) == sorted(
         (r.test_name, r.column_name, r.failure_rate) for r in failed
     )
+
+
+def test_redelivered_records_match_brute_force(spark, odd):
+    raw = pd.DataFrame([r.asDict() for r in spark.read.parquet(f"{odd}/taxi_trips.parquet").collect()])
+    first = raw.groupby("trip_id")["_loaded_at"].transform("min")
+    raw["again"] = raw["_loaded_at"] > first
+    key_cols = [c for c in raw.columns if c != "again"]
+    filled = raw[key_cols].astype(str)
+    copies = filled.groupby(key_cols).size().reset_index(name="n")
+    copies["extra"] = copies["n"] - 1
+    expected_copies = copies.groupby("_run_id")["extra"].sum().to_dict()
+    got = {r.run_id: r for r in jobs.redelivered_records(spark, odd).collect()}
+    for run_id, rows in raw.groupby("_run_id"):
+        r = got[run_id]
+        assert r.rows == len(rows)
+        assert r.redelivered_rows == int(rows["again"].sum())
+        assert r.exact_copy_rows == int(expected_copies.get(run_id, 0))
+        assert r.redelivered_share == round(r.redelivered_rows / r.rows + 1e-15, 6) or abs(r.redelivered_share - r.redelivered_rows / r.rows) < 1e-6
