@@ -288,3 +288,26 @@ def redelivered_records(
         F.coalesce(F.col("exact_copy_rows"), F.lit(0)).cast("bigint").alias("exact_copy_rows"),
         round_to(F.col("redelivered_rows") / F.col("rows"), 6).alias("redelivered_share"),
     )
+
+
+def late_loads(
+    raw: DataFrame,
+    days: int = 2,
+    pickup: str = presets.RAW_PICKUP_COLUMN,
+    run: str = "_run_id",
+    loaded_at: str = "_loaded_at",
+) -> DataFrame:
+    """Per load run: its rows, the rows picked up ``days`` or more days before
+    the load date, their share, how many earlier pickup dates they reopen in
+    the daily mart, and the earliest of them. One grouping by run; the only
+    distinct count is over calendar dates, a few per run."""
+    pickup_date = F.to_date(F.col(pickup))
+    late = pickup_date.isNotNull() & (F.datediff(F.to_date(F.col(loaded_at)), pickup_date) >= F.lit(days))
+    return raw.groupBy(F.col(run).alias("run_id")).agg(
+        F.max(loaded_at).alias("loaded_at"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+        round_to(F.count_if(late) / F.count(F.lit(1)), 6).alias("late_share"),
+        F.count_distinct(F.when(late, pickup_date)).cast("bigint").alias("reopened_dates"),
+        F.min(F.when(late, pickup_date)).alias("earliest_late_date"),
+    )

@@ -187,6 +187,12 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     return M.redelivered_records(_raw(spark, folder))
 
 
+def late_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run, the rows that arrived two or more days after pickup and
+    the mart dates they reopen."""
+    return M.late_loads(_raw(spark, folder))
+
+
 def raw_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "raw_counts_stream")
     return STREAM.raw_counts_stream(

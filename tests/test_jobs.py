@@ -147,3 +147,18 @@ def test_redelivered_records_match_brute_force(spark, odd):
         assert r.redelivered_rows == int(rows["again"].sum())
         assert r.exact_copy_rows == int(expected_copies.get(run_id, 0))
         assert r.redelivered_share == round(r.redelivered_rows / r.rows + 1e-15, 6) or abs(r.redelivered_share - r.redelivered_rows / r.rows) < 1e-6
+
+
+def test_late_loads_match_brute_force(spark, odd):
+    raw = pd.DataFrame([r.asDict() for r in spark.read.parquet(f"{odd}/taxi_trips.parquet").collect()])
+    pickup = raw["tpep_pickup_datetime"].dt.normalize()
+    load = raw["_loaded_at"].dt.normalize()
+    raw["late"] = pickup.notna() & ((load - pickup).dt.days >= 2)
+    raw["pickup_date"] = pickup.dt.date
+    got = {r.run_id: r for r in jobs.late_loads(spark, odd).collect()}
+    for run_id, rows in raw.groupby("_run_id"):
+        r = got[run_id]
+        late = rows[rows["late"]]
+        assert (r.rows, r.late_rows) == (len(rows), len(late))
+        assert r.reopened_dates == late["pickup_date"].nunique()
+        assert r.earliest_late_date == (min(late["pickup_date"]) if len(late) else None)
