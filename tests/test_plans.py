@@ -178,3 +178,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for n in names:
         assert repr(other[n]) == repr(utc[n]), n
+
+
+def test_both_check_families_share_one_scan(spark, sf001):
+    from tablewatch.operators import contracts as C
+    from tablewatch.operators.targets import shared_summary
+
+    raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    targets = trip_targets(raw, NOW)
+    tests = C.load_tests(spark.read.parquet(f"{sf001}/column_tests.parquet"))
+    specs = [s for s in E.load_specs(spark.read.parquet(f"{sf001}/expectations.parquet"))
+             if s.table_name in (presets.CAST_MODEL, presets.STAGED_MODEL)]
+    contract_sets, _ = C.compile_tests([t for t in tests if t.model_name == presets.STAGED_MODEL], targets)
+    suite_sets, _ = E.compile_by_base(specs, targets)
+    combined = [c for c in contract_sets + suite_sets if c.structs]
+    assert len({id(c.base) for c in combined}) == 1
+    seen = {}
+    for c in combined:
+        for agg in c.aggs:
+            seen.setdefault(str(agg), agg)
+    plan = combined[0].base.agg(*seen.values())
+    plan.collect()
+    assert _plan(plan).count("FileScan parquet") == 1
+    assert shared_summary(combined).count() == 1
