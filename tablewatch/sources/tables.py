@@ -24,21 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, as the session names it.
 
-    Read from the session; only when the session names none is one set,
-    under the warehouse folder, so local runs work the same way.
+    A local session that names none gets a folder under its warehouse. On a
+    cluster that folder could lie on one machine's disk, so there the
+    setting is required.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not current:
-        conf = sc.getConf().get("spark.checkpoint.dir")
-        current = conf or posixpath.join(
-            spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current
+    return sc.getCheckpointDir() or current
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -52,3 +52,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return posixpath.join(shared_root(spark), "tablewatch", job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder and read
+    back: its lineage is cut, later plans know its size, and it survives the
+    loss of any executor."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
