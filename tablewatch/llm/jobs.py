@@ -3,11 +3,13 @@ folder and returns a report with one row per input row."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import line_dedup, simhash
-from tablewatch.sources.tables import read_table
+from tablewatch.llm import decontamination, language_id, line_dedup, quality, sentencepiece_text, simhash, token_files
+from tablewatch.sources.tables import read_table, run_folder
 
 
 def _sha256(text: str) -> F.Column:
@@ -25,3 +27,64 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash fingerprint over four-word shingles and the
     group of near-duplicates (4 bits or fewer apart) that it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def _held_out(part: int, parts: int) -> F.Column:
+    """Whether the id's checksum has remainder ``part``: such rows are kept
+    out of training, so that results on them are honest."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words lie inside ten-word windows of
+    benchmark items, and which items."""
+    found, name = decontamination.benchmark_overlap(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    items = F.array_join(F.array_sort(F.col(f"{name}.items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", f"{name}.n_words", f"{name}.n_hit",
+        F.size(f"{name}.items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col(f"{name}.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language by letter profiles learned from four fifths
+    of the documents, and how close the profile is."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out(0, 5))
+    prototypes = language_id.language_prototypes(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.identify(docs, prototypes).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality score, learned from the labels of three
+    quarters of the documents, and whether it is good enough to keep."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    machine = quality.fit_quality(docs, labels.where(~_held_out(2, 4)), "quality", metadata=("n_chars",))
+    score = quality.quality_score(docs, machine, metadata=("n_chars",))
+    return docs.select("doc_id", _held_out(2, 4).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def token_files_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes all documents as token ids, in ascending order of their ids,
+    and reads the files back: per document its place, length and checksum.
+    ``tokenizers`` is the folder of the tokenizer files, else TOKENIZER_DIR."""
+    path = run_folder(spark, "token_files")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer)
+    found = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(found, path).select("doc_id", "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, the text decoded from them, and
+    whether two libraries agree on the ids."""
+    docs = read_table(spark, folder, "documents")
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = docs.select("doc_id", sentencepiece_text.encode_and_decode(docs, model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.decoded", "found.agrees")
