@@ -3,12 +3,24 @@ folder and returns a report with one row per input row."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import decontamination, language_id, line_dedup, quality, sentencepiece_text, simhash, token_files
+from tablewatch.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    quality,
+    secret_scan,
+    sentencepiece_text,
+    simhash,
+    token_files,
+    vector_dedup,
+    web_archive,
+)
 from tablewatch.sources.tables import read_table, run_folder
 
 
@@ -88,3 +100,36 @@ def sentencepiece_ids(spark: SparkSession, folder: str, tokenizers: str | None =
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = docs.select("doc_id", sentencepiece_text.encode_and_decode(docs, model).alias("found"))
     return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.decoded", "found.agrees")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to a web archive and reads it back: per page the size
+    and digest of its payload, and which page it repeats, if any."""
+    path = run_folder(spark, "web_archive")
+    web_archive.write_archive(read_table(spark, folder, "pages"), path, dt.datetime(2024, 1, 31, 6))
+    return web_archive.read_archive(spark, path).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        web_archive.base32_sha1(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the secrets in its text, as kind:start:end."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"), run_folder(spark, "secret_ledger"))
+    kinds = [r.kind for r in secret_scan.RULES]
+    place = lambda x: F.array_position(F.array(*map(F.lit, kinds)), x["kind"])
+    ordered = F.array_sort(F.transform("found", lambda x: F.struct(x["begin"], place(x), x["end"], x["kind"].alias("kind"))))
+    found = found.select("doc_id", ordered.alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+    base = F.filter("found", lambda x: x["kind"].isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: how many others have a cosine of 0.95 or more with it,
+    and the group that such links connect."""
+    return vector_dedup.similar_vectors(read_table(spark, folder, "embeddings"))
