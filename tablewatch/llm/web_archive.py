@@ -13,6 +13,7 @@ import datetime as dt
 import posixpath
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,25 @@ from tablewatch.sources.tables import stored
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "header string, payload_sha256 binary"
-PAYLOADS = "payload_sha256 binary, payload binary"
+PAYLOADS = "payload_sha256 binary, packed binary"
+
+
+def _packed(payload: str) -> Column:
+    @F.arrow_udf("binary")
+    def pack(payloads: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor().compress
+        return pa.array([compress(x) for x in payloads.to_pylist()], pa.binary())
+
+    return pack(F.col(payload))
+
+
+def _unpacked(packed: str) -> Column:
+    @F.arrow_udf("binary")
+    def unpack(payloads: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        return pa.array([x and decompress(x) for x in payloads.to_pylist()], pa.binary())
+
+    return unpack(F.col(packed))
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -71,8 +90,9 @@ def write_archive(
         F.lit("\r\n"),
     )
     facts.join(firsts, "payload_sha256").select(header.alias("header"), "payload_sha256").write.parquet(posixpath.join(path, "records"))
-    payloads = pages.select(digest, "payload").groupBy("payload_sha256").agg(F.any_value("payload").alias("payload"))
-    payloads.write.option("compression", "zstd").parquet(posixpath.join(path, "payloads"))
+    # Packed one by one, payloads stay small in every shuffle as well.
+    packed = pages.select(digest, _packed("payload").alias("packed")).groupBy("payload_sha256").agg(F.any_value("packed").alias("packed"))
+    packed.write.option("compression", "none").parquet(posixpath.join(path, "payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +103,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.schema(PAYLOADS).parquet(posixpath.join(path, "payloads"))
     whole = F.unhex(F.sha2("payload", 256)) == F.col("payload_sha256")
     page = lambda name: F.nullif(F.regexp_extract("header", rf"\r\n{name}: <urn:page:(-?\d+)>\r\n", 1), F.lit("")).cast("long")
-    return records.join(payloads, "payload_sha256", "left").select(
+    joined = records.join(payloads, "payload_sha256", "left").withColumn("payload", _unpacked("packed"))
+    return joined.select(
         page("WARC-Record-ID").alias("page_id"),
         F.regexp_extract("header", r"\r\nWARC-Type: (\w+)\r\n", 1).alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
