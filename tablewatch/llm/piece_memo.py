@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Pieces remembered in one Python worker, about 200 bytes each.
-MOST = 1_000_000
+#: Pieces in each of a memo's two generations, about 200 bytes a piece.
+MOST = 500_000
 
 
 class PieceMemo(dict):
     """Piece -> its ids as little-endian 32-bit integers. An unknown piece is
-    encoded when it is asked for; a full memo starts again."""
+    encoded when it is asked for. A full memo becomes the older generation,
+    from which only pieces that are asked for again come back."""
 
     def __init__(self, encode: Callable[[str], bytes], most: int = MOST) -> None:
         super().__init__()
         self.encode, self.most = encode, most
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.encode(piece)
+        ids = self.older.get(piece)
+        self[piece] = ids = self.encode(piece) if ids is None else ids
         return ids

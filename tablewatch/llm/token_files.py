@@ -72,7 +72,10 @@ class ByteLevelEncoder:
 
     The tokenizer's own splitter always cuts before a space between two other
     characters, so a text is cut there first and each piece is encoded once.
-    Texts in which white space meets a space go through the splitter whole.
+    The same goes for a line break between two other characters. A piece of
+    letters, with or without a closing mark, is at most two words; others go
+    through the splitter, and so do whole texts in which white space meets a
+    space.
     """
 
     def __init__(self, path: str) -> None:
@@ -80,8 +83,10 @@ class ByteLevelEncoder:
         if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError("a byte-level BPE tokenizer without normaliser is needed")
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.letters = _SplitterLetters(self.split)
+        self.line_break = self.letters[ord("\n")]
         self.tokens = PieceMemo(lambda word: np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes())
-        self.starts = PieceMemo(self.whole)
+        self.starts = PieceMemo(self._piece)
         self.pieces = PieceMemo(self._after_space)
 
     def whole(self, text: str) -> bytes:
@@ -90,7 +95,19 @@ class ByteLevelEncoder:
     def _after_space(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise _SpaceMeetsSpace
-        return self.whole(f" {piece}")
+        return self._piece(piece, " ")
+
+    def _piece(self, piece: str, before: str = "") -> bytes:
+        word = piece.rstrip(".,;:!?")
+        if word.isalpha():
+            marks = piece[len(word) :]
+            ids = self.tokens[(before + word).translate(self.letters)]
+            return ids + self.tokens[marks] if marks else ids
+        first, *lines = piece.split("\n")
+        if lines and first and all(lines) and not any(x[0].isspace() or x[-1].isspace() for x in (first, *lines)):
+            line_break = self.tokens[self.line_break]
+            return line_break.join([self._piece(first, before), *map(self.starts.__getitem__, lines)])
+        return self.whole(before + piece)
 
     def encode(self, text: str) -> bytes:
         start, *pieces = text.split(" ")
@@ -104,6 +121,18 @@ class _SpaceMeetsSpace(Exception):
     pass
 
 
+class _SplitterLetters(dict):
+    """Code point -> how the splitter writes the bytes of that character."""
+
+    def __init__(self, split: Callable[[str], list]) -> None:
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        self[code] = written = "".join(word for word, _ in self.split(chr(code)))
+        return written
+
+
 _ENCODERS: dict[str, ByteLevelEncoder] = {}
 
 
