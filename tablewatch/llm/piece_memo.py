@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Pieces in each of a memo's two generations, about 200 bytes a piece.
-MOST = 500_000
+MOST = 700_000
 
 
 class PieceMemo(dict):

@@ -85,7 +85,7 @@ class ByteLevelEncoder:
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.letters = _SplitterLetters(self.split)
         self.line_break = self.letters[ord("\n")]
-        self.tokens = PieceMemo(lambda word: np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes())
+        self.tokens = PieceMemo(lambda word: b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)]))
         self.starts = PieceMemo(self._piece)
         self.pieces = PieceMemo(self._after_space)
 
