@@ -25,7 +25,7 @@ type, or a column the target lacks, is reported as skipped with its reason.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -319,8 +319,9 @@ def all_suites(expectations: DataFrame, targets: dict[str, Target]) -> DataFrame
 
 def suite_by_day(expectations: DataFrame, targets: dict[str, Target], suite_name: str, date_column: str) -> DataFrame:
     """A suite evaluated separately for each calendar date of ``date_column``
-    (null dates form one group)."""
+    that the target's rows have (null dates form one group)."""
     specs = load_specs(expectations, suite_name)
+    targets = {name: replace(t, base=t.rows(), condition=None) for name, t in targets.items()}
     out = run_checks(specs, targets, group=[F.to_date(F.col(date_column)).alias("trip_date")])
     return out.select(
         "trip_date", "position", "expectation_type", "column_name", "status", "success", "failure_rate", "observed_value"

@@ -71,67 +71,47 @@ def build_incidents(context: DataFrame, diagnoses: DataFrame | None, now: dt.dat
     )
 
 
-# Chat icons per label; unknown labels get the last, neutral one.
-SEVERITY_ICON = {"critical": ":red_circle:", "warning": ":large_yellow_circle:", "info": ":large_blue_circle:"}
-CONFIDENCE_ICON = {"high": ":white_check_mark:", "medium": ":question:", "low": ":warning:"}
-DEFAULT_SEVERITY_ICON = ":white_circle:"
-DEFAULT_CONFIDENCE_ICON = ":question:"
-
-
-def _icon(column: Column, table: dict[str, str], default: str) -> Column:
-    out = None
-    for label, icon in table.items():
-        out = F.when(column == label, F.lit(icon)) if out is None else out.when(column == label, F.lit(icon))
-    return out.otherwise(F.lit(default))
+# The mark before a message's title; other labels get none.
+SEVERITY_MARK = {"critical": "\u2716 ", "warning": "\u25b2 ", "info": "\u2022 "}
 
 
 def alert_payloads(incidents: DataFrame, dashboard_url: str) -> DataFrame:
-    """One chat message per incident: header with severity icon, divider,
-    four fields (check, column, rate, confidence), divider, cause, fix, ids
-    with a review line when needed, and a link button that is primary only
-    for critical incidents. ``payload`` is the message as JSON."""
-    sev = F.coalesce(F.col("severity"), F.lit("warning"))
-    conf = F.coalesce(F.col("confidence"), F.lit("low"))
-    pct = F.concat(fixed_decimals(F.col("failure_rate") * F.lit(100.0), 2), F.lit("%"))
-
-    def text_block(kind: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("type"), text.alias("text"))
-
-    def field(text: Column) -> Column:
-        return F.struct(F.lit("mrkdwn").alias("type"), text.alias("text"))
-
-    review = F.when(F.coalesce(F.col("needs_human_review"), F.lit(False)), F.lit(":rotating_light: *Human review required*\n")).otherwise(F.lit(""))
+    """One chat message per incident, for a reader who has to decide whether
+    to act now: what failed and how badly, what to try, why, who decides, and
+    where it is recorded. ``payload`` is the message as JSON, eight blocks."""
+    text = lambda value, kind="mrkdwn": F.struct(F.lit(kind).alias("type"), value.alias("text"))
+    section = lambda value: F.struct(F.lit("section").alias("type"), text(value).alias("text"))
+    named = lambda column, other: F.coalesce(F.nullif(F.col(column), F.lit("")), F.lit(other))
+
+    mark = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in SEVERITY_MARK.items() for x in kv]), F.col("severity")), F.lit(""))
+    share = F.coalesce(F.concat(fixed_decimals(F.col("failure_rate") * F.lit(100.0), 2), F.lit("% of rows")), F.lit("not measured"))
+    facts = [
+        F.concat(F.lit("Affected: "), share),
+        F.concat(F.lit("Column: "), named("column_name", "the whole table")),
+        F.concat(F.lit("Severity: "), named("severity", "not graded")),
+        F.concat(F.lit("Diagnosis is "), named("confidence", "of unknown"), F.lit(" confidence")),
+    ]
+    review = F.when(F.col("needs_human_review"), "Do not apply the fix before someone has read the sample rows.").otherwise(
+        "The fix can be applied without a review."
+    )
+    button = F.struct(
+        F.lit("button").alias("type"),
+        text(F.lit("Open the incident list"), "plain_text").alias("text"),
+        F.lit(dashboard_url).alias("url"),
+        F.when(F.col("severity") == "critical", "primary").otherwise("default").alias("style"),
+    )
     blocks = [
-        F.to_json(F.struct(F.lit("header").alias("type"), F.struct(F.lit("plain_text").alias("type"), F.concat(_icon(sev, SEVERITY_ICON, DEFAULT_SEVERITY_ICON), F.lit(" Data quality incident: "), F.upper(sev)).alias("text"), F.lit(True).alias("emoji")).alias("text"))),
-        F.to_json(F.struct(F.lit("divider").alias("type"))),
-        F.to_json(
-            F.struct(
-                F.lit("section").alias("type"),
-                F.array(
-                    field(F.concat(F.lit("*Check:*\n`"), F.coalesce("check_name", F.lit("unknown")), F.lit("`"))),
-                    field(F.concat(F.lit("*Column:*\n`"), F.coalesce("column_name", F.lit("unknown")), F.lit("`"))),
-                    field(F.concat(F.lit("*Failure rate:*\n"), F.coalesce(pct, F.lit("N/A")))),
-                    field(F.concat(F.lit("*Confidence:*\n"), _icon(conf, CONFIDENCE_ICON, DEFAULT_CONFIDENCE_ICON), F.lit(" "), conf)),
-                ).alias("fields"),
-            )
-        ),
-        F.to_json(F.struct(F.lit("divider").alias("type"))),
-        F.to_json(F.struct(F.lit("section").alias("type"), text_block("mrkdwn", F.concat(F.lit("*Root cause:*\n"), F.coalesce("root_cause", F.lit("")))).alias("text"))),
-        F.to_json(F.struct(F.lit("section").alias("type"), text_block("mrkdwn", F.concat(F.lit("*Suggested fix:*\n```"), F.coalesce("suggested_fix", F.lit("")), F.lit("```"))).alias("text"))),
-        F.to_json(F.struct(F.lit("section").alias("type"), text_block("mrkdwn", F.concat(review, F.lit("*Run ID:* `"), F.coalesce("run_id", F.lit("")), F.lit("`  |  *Incident ID:* `"), F.coalesce("incident_id", F.lit("")), F.lit("`"))).alias("text"))),
-        F.to_json(
-            F.struct(
-                F.lit("actions").alias("type"),
-                F.array(
-                    F.struct(
-                        F.lit("button").alias("type"),
-                        F.struct(F.lit("plain_text").alias("type"), F.lit("View dashboard").alias("text"), F.lit(True).alias("emoji")).alias("text"),
-                        F.lit(dashboard_url).alias("url"),
-                        F.when(sev == "critical", F.lit("primary")).otherwise(F.lit("default")).alias("style"),
-                    )
-                ).alias("elements"),
-            )
+        F.struct(F.lit("header").alias("type"), text(F.concat(mark, named("check_name", "a check"), F.lit(" failed")), "plain_text").alias("text")),
+        F.struct(F.lit("section").alias("type"), F.array(*map(text, facts)).alias("fields")),
+        section(F.concat(F.lit("Try first: "), named("suggested_fix", "no fix was suggested"))),
+        section(F.concat(F.lit("Because: "), named("root_cause", "the cause is not known"))),
+        section(review),
+        F.struct(F.lit("divider").alias("type")),
+        F.struct(
+            F.lit("context").alias("type"),
+            F.array(text(F.concat(F.lit("incident "), F.col("incident_id"), F.lit(" from load "), F.col("run_id")))).alias("elements"),
         ),
+        F.struct(F.lit("actions").alias("type"), F.array(button).alias("elements")),
     ]
-    payload = F.concat(F.lit('{"blocks":['), F.concat_ws(",", *blocks), F.lit("]}"))
+    payload = F.concat(F.lit('{"blocks":['), F.concat_ws(",", *map(F.to_json, blocks)), F.lit("]}"))
     return incidents.select("incident_id", "run_id", "severity", F.lit(len(blocks)).alias("block_count"), payload.alias("payload"))

@@ -1,9 +1,9 @@
 """1-based positions over a total order, without a single-task window.
 
 A window with no partition puts every row in one task. Instead the rows are
-range-partitioned on the order, numbered within each partition, and offset
-by the row counts of the partitions before them; the offsets are one row
-per partition.
+range-partitioned and sorted once, and stored with a row number that holds
+their partition and their place in it. Each place is then offset by the sizes
+of the partitions before, which is one row per partition.
 """
 
 from __future__ import annotations
@@ -11,21 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewatch.sources.tables import stored
+
+# monotonically_increasing_id() keeps the place in the lower 33 bits.
+PLACE_BITS = 33
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = 1-based place in ``order`` (ties in ``order``
     are broken arbitrarily but consistently)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(name)
-    return out.select(pos, *[F.col(c) for c in df.columns])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Stored, so that places and partition sizes come from the same rows.
+    rows = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_row", PLACE_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    # At most n rows, so they can be broadcast.
+    out = rows.join(F.broadcast(offsets), part == F.col("_part"))
+    return out.select((F.col("_offset") + place + 1).cast("int").alias(name), *[F.col(c) for c in df.columns])

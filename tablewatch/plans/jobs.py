@@ -193,10 +193,16 @@ def late_loads(spark: SparkSession, folder: str) -> DataFrame:
     return M.late_loads(_raw(spark, folder))
 
 
+def _arriving(folder: str, name: str) -> str:
+    """The table as a stream reads it: a pattern, since streams take a single
+    file only by pattern, that also fits a folder of part files."""
+    return posixpath.join(folder, f"{name}.{{parquet}}")
+
+
 def raw_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "raw_counts_stream")
     return STREAM.raw_counts_stream(
-        spark, folder, posixpath.join(work, "counts"), posixpath.join(work, "checkpoint"), glob="taxi_trips*.parquet"
+        spark, _arriving(folder, "taxi_trips"), posixpath.join(work, "counts"), posixpath.join(work, "checkpoint")
     )
 
 
@@ -330,7 +336,9 @@ def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = INC.load_incidents_json(read_table(spark, folder, "incident_log"))
+    """The typed rows of the incident log; malformed lines are stored apart."""
+    good, malformed = INC.load_incidents_json(read_table(spark, folder, "incident_log"))
+    malformed.write.parquet(run_folder(spark, "incident_log_quarantine"))
     return good
 
 
@@ -375,11 +383,10 @@ def incident_feed(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "incident_feed")
     return STREAM.incident_feed(
         spark,
-        folder,
+        _arriving(folder, "incident_log"),
         posixpath.join(work, "counts"),
         posixpath.join(work, "quarantine"),
         posixpath.join(work, "checkpoint"),
-        glob="incident_log*.parquet",
     )
 
 
@@ -461,17 +468,24 @@ def _store_copy(spark: SparkSession, folder: str) -> str:
     return store
 
 
+def _require(outcome: INC.SinkOutcome) -> None:
+    """Fail the job if a write did."""
+    if not outcome.ok:
+        raise RuntimeError(f"{outcome}")
+
+
 def append_incidents(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_copy(spark, folder)
-    INC.append_incidents(spark, build_incidents(spark, folder), store)
+    _require(INC.append_incidents(spark, build_incidents(spark, folder), store)[1])
     return INC.read_store(spark, store)
 
 
 def append_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_copy(spark, folder)
-    added, _ = INC.append_incidents(spark, build_incidents(spark, folder), store)
+    added, outcome = INC.append_incidents(spark, build_incidents(spark, folder), store)
+    _require(outcome)
     log = posixpath.join(posixpath.dirname(store), "incident_log")
-    INC.append_incidents_json(spark, added, log)
+    _require(INC.append_incidents_json(spark, added, log)[1])
     lines = spark.read.text(log).select(F.col("value").alias("line"))
     return lines.select(F.get_json_object("line", "$.incident_id").alias("incident_id"), "line")
 

@@ -12,6 +12,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,6 @@ JSON_FIELDS = [
 ]
 
 
-# Largest batch whose ids are broadcast when checking which are stored.
-MAX_BATCH = 1_000_000
 
 
 @dataclass
@@ -60,13 +59,14 @@ def with_rate_pct(incidents: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored incidents with the declared schema; a missing or unreadable
-    store is an empty table."""
+    """The stored incidents with the declared schema. A missing store is an
+    empty table; any other fault is raised, as an append that took a damaged
+    store for an empty one would store everything again."""
     try:
-        df = spark.read.schema(INCIDENT_SCHEMA).parquet(path)
-        df.schema  # resolve the path now
-        return df.select(*INCIDENT_COLUMNS)
-    except Exception:
+        return spark.read.schema(INCIDENT_SCHEMA).parquet(path).select(*INCIDENT_COLUMNS)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], INCIDENT_SCHEMA)
 
 
@@ -140,15 +140,8 @@ def append_incidents(spark: SparkSession, batch: DataFrame, store_path: str) ->
     the sink's outcome. A failing write is reported, not raised.
     """
     candidates = batch.select(*INCIDENT_COLUMNS).dropDuplicates(["incident_id"])
-    # A batch holds at most one incident per declared check, so its ids are
-    # small and bounded: broadcast them to pick the matching stored ids
-    # without shuffling the store, then drop those from the batch.
-    ids = candidates.select("incident_id")
-    if ids.limit(MAX_BATCH + 1).count() > MAX_BATCH:
-        stored = read_store(spark, store_path).select("incident_id")
-    else:
-        stored = read_store(spark, store_path).select("incident_id").join(F.broadcast(ids), "incident_id", "left_semi")
-    fresh = candidates.join(stored.distinct(), "incident_id", "left_anti")
+    known = read_store(spark, store_path).select("incident_id")
+    fresh = candidates.join(known, "incident_id", "left_anti")
     part = f"append-{uuid.uuid4().hex}"
     staging = posixpath.join(store_path.rstrip("/") + "_appends", part)
     try:
@@ -159,7 +152,7 @@ def append_incidents(spark: SparkSession, batch: DataFrame, store_path: str) ->
         return added, SinkOutcome("incident_store", store_path, True, added.count())
     except Exception as err:
         return spark.createDataFrame([], INCIDENT_SCHEMA), SinkOutcome(
-            "incident_store", store_path, False, None, f"{type(err).__name__}: {str(err)[:300]}"
+            "incident_store", store_path, False, None, f"{type(err).__name__}: {err}"
         )
 
 
@@ -181,7 +174,7 @@ def append_incidents_json(spark: SparkSession, added: DataFrame, log_path: str)
         lines.select("line").write.mode("append").text(log_path)
         return lines, SinkOutcome("incident_log", log_path, True, None)
     except Exception as err:
-        return lines, SinkOutcome("incident_log", log_path, False, None, f"{type(err).__name__}: {str(err)[:300]}")
+        return lines, SinkOutcome("incident_log", log_path, False, None, f"{type(err).__name__}: {err}")
 
 
 def read_log_folder(spark: SparkSession, log_path: str) -> DataFrame:

@@ -102,7 +102,7 @@ def test_append_keeps_the_store_and_adds_new_ids_once(spark, odd):
 def test_alert_payloads_have_eight_blocks(spark, odd):
     for r in jobs.alert_payloads(spark, odd).collect():
         blocks = json.loads(r.payload)["blocks"]
-        assert len(blocks) == 8 and [b["type"] for b in blocks][:2] == ["header", "divider"]
+        assert len(blocks) == 8 and blocks[0]["type"] == "header" and blocks[-1]["type"] == "actions"
         style = blocks[-1]["elements"][0]["style"]
         assert style == ("primary" if r.severity == "critical" else "default")
 
@@ -162,3 +162,31 @@ def test_late_loads_match_brute_force(spark, odd):
         assert (r.rows, r.late_rows) == (len(rows), len(late))
         assert r.reopened_dates == late["pickup_date"].nunique()
         assert r.earliest_late_date == (min(late["pickup_date"]) if len(late) else None)
+
+
+def test_streams_read_tables_of_many_files(spark, sf001, tmp_path):
+    for name in ("taxi_trips", "incident_log"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(jobs.raw_counts_stream(spark, str(tmp_path))) == rows(jobs.daily_null_counts(spark, sf001))
+    assert rows(jobs.raw_counts_stream(spark, sf001)) == rows(jobs.daily_null_counts(spark, sf001))
+    feed = rows(jobs.incident_feed(spark, sf001))
+    assert feed and rows(jobs.incident_feed(spark, str(tmp_path))) == feed
+
+
+def test_suite_by_day_has_only_days_of_the_target(spark, sf01):
+    days = {r.trip_date for r in jobs.suite_by_day(spark, sf01).collect()}
+    staged = jobs.stage_trips(spark, sf01).selectExpr("to_date(pickup_datetime) AS d").distinct()
+    assert days == {r.d for r in staged.collect()}
+
+
+def test_positions_have_no_gaps_with_all_columns_read(spark):
+    from pyspark.sql import functions as F
+
+    from tablewatch.operators.ordering import with_position
+
+    rows = spark.range(0, 250_000, 1, 7).select(F.xxhash64("id").alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    got = with_position(rows, [F.col("key").desc()]).toPandas().sort_values("position")
+    assert got.position.tolist() == list(range(1, 250_001))
+    assert got.key.is_monotonic_decreasing and got.text.nunique() == 250_000
