@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+#: Rows of an Arrow batch that are worked on at once, to save memory.
+SLICE_ROWS = 500
+
+
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """``batch`` in parts of SLICE_ROWS rows."""
+    for start in range(0, len(batch), SLICE_ROWS):
+        yield batch.slice(start, SLICE_ROWS)
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

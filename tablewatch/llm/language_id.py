@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.common import slices
+
 DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Letters below this code point have codes of their own; others share codes.
@@ -79,7 +81,7 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 def _summed(batches):
     """Per language the sum of the profiles of a partition's texts."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         languages, texts = batch[0].to_pylist(), batch[1].to_pylist()
         for language in set(languages):
             known, n = np.unique(
@@ -94,7 +96,8 @@ def _summed(batches):
 
 def language_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """A unit vector per language, from every text with a language. Texts are
-    summed where they are; only one vector per language and batch moves."""
+    summed where they are; only one vector per language and partition
+    moves."""
     known = docs.select(lang_col, text_col).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sums = known.mapInArrow(_summed, "language string, total array<double>")
     rows = (
