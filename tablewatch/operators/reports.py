@@ -34,7 +34,7 @@ def _lookup(column: Column, table: dict) -> Column:
 def distinct_check_types(incidents: DataFrame) -> DataFrame:
     """Sorted distinct non-null check types (empty text included), ranked."""
     distinct = incidents.filter(F.col("check_type").isNotNull()).select("check_type").distinct()
-    return with_position(distinct, [F.col("check_type").cast("binary").asc()])
+    return with_position(distinct, [F.col("check_type").cast("binary").asc()]).orderBy("position")
 
 
 def filter_incidents(
