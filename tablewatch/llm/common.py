@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 #: Rows of an Arrow batch that are worked on at once, to save memory.
@@ -18,6 +18,14 @@ def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBat
         yield batch.slice(start, SLICE_ROWS)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batches to SLICE_ROWS rows. The default of
+    10,000 long texts is held several times over, by Spark and by Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= SLICE_ROWS:
+        spark.conf.set(setting, SLICE_ROWS)
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.common import slices
+from tablewatch.llm.common import slices, small_batches
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
@@ -98,6 +98,7 @@ def language_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str =
     """A unit vector per language, from every text with a language. Texts are
     summed where they are; only one vector per language and partition
     moves."""
+    small_batches(docs.sparkSession)
     known = docs.select(lang_col, text_col).where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sums = known.mapInArrow(_summed, "language string, total array<double>")
     rows = (

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.common import utf8
+from tablewatch.llm.common import small_batches, utf8
 
 #: Buckets of hashed words; the structure and metadata features follow them.
 BUCKETS = 1 << 16
@@ -117,6 +117,7 @@ def fit_quality(
     so that they and their features fit on the driver. Null labels, labels
     without a document and repeated labels of an id beyond the first drop out.
     """
+    small_batches(docs.sparkSession)
     drawn = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).alias("labelled"))
@@ -147,6 +148,7 @@ def fit_quality(
 def quality_score(docs: DataFrame, machine: FactorisationMachine, text_col: str = "text", metadata: tuple[str, ...] = ()) -> F.Column:
     """A column of ``docs``: the probability of label 1, from 0 to 1. Null
     texts count as empty, and null metadata as 0."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     @F.arrow_udf("double")

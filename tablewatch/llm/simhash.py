@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.common import utf8
+from tablewatch.llm.common import small_batches, utf8
 from tablewatch.llm.components import component_roots, local_roots
 from tablewatch.sources.tables import stored
 
@@ -28,7 +28,7 @@ STEP = 8
 #: Variants that one bucket may hold before it is dealt by further bits.
 BUCKET_VARIANTS = 16_000_000
 #: Variants that a task writes out at once.
-BLOCK_VARIANTS = 4_000_000
+BLOCK_VARIANTS = 1_000_000
 #: Shingles hashed at once, to bound the memory of very long texts.
 BLOCK_SHINGLES = 100_000
 
@@ -156,6 +156,7 @@ def near_duplicates(
     other. Repeated rows stay, in one component. Rows without an id get a
     component only through others. Without rows the result is empty.
     """
+    small_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id_col), _fingerprint(shingle_words)(F.col(text_col)).alias("fingerprint")), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")), "distinct_fingerprints")
     roots = component_roots(fingerprint_links(first, max_distance))
