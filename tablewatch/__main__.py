@@ -4,6 +4,7 @@
 
 ``folder`` holds the input tables as ``<table>.parquet``. The result is
 printed (``--show``, default 20 rows) or written as Parquet (``--out``).
+The exit code of ``quality_run`` is 1 if a stage, a check or a write failed.
 ``python -m tablewatch --list`` lists the jobs.
 """
 
@@ -46,12 +47,17 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = configure(SparkSession.builder.getOrCreate())
-    df = getattr(jobs, args.job)(spark, args.folder)
+    failed = False
+    if args.job == "quality_run":
+        report = jobs.daily_run(spark, args.folder)
+        df, failed = report.added, not report.succeeded
+    else:
+        df = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         df.write.mode("error").parquet(args.out)
     else:
         df.show(args.show, truncate=80)
-    return 0
+    return int(failed)
 
 
 if __name__ == "__main__":

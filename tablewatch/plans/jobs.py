@@ -352,11 +352,10 @@ def incident_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The detail view of the most recent incident (smallest id on a tie)."""
-    loaded = INC.load_incidents(_incidents(spark, folder))
-    first = loaded.filter(F.col("position") == 1).select("incident_id").first()
-    if first is None:
-        return R.incident_detail(loaded.drop("position"), "")
-    return R.incident_detail(loaded.drop("position"), first["incident_id"])
+    rows = INC.incident_rows(_incidents(spark, folder))
+    newest = rows.orderBy(F.col("created_at").desc_nulls_last(), F.col("incident_id").asc_nulls_last())
+    first = newest.select("incident_id").first()
+    return R.incident_detail(rows, first["incident_id"] if first else "")
 
 
 def incident_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,11 +489,12 @@ def append_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.get_json_object("line", "$.incident_id").alias("incident_id"), "line")
 
 
-def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn | None = None) -> QR.RunReport:
+    """The whole daily job, and whether it succeeded."""
     work = run_folder(spark, "quality_run")
     store = posixpath.join(work, "incidents")
     _incidents(spark, folder).write.mode("error").parquet(store)
-    report = QR.quality_run(
+    return QR.quality_run(
         spark,
         table_path(folder, "taxi_trips"),
         read_table(spark, folder, "expectations"),
@@ -507,5 +507,9 @@ def quality_run(spark: SparkSession, folder: str) -> DataFrame:
         RUN_ID,
         NOW,
         AS_OF,
+        diagnose,
     )
-    return report.added
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_run(spark, folder).added

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch import presets
+from tablewatch.functions import wall_clock
 from tablewatch.operators.metrics import daily_mart, daily_mart_from_staged
 from tablewatch.operators.staging import stage_trips
 from tablewatch.sources import versions
@@ -65,27 +66,28 @@ def merge_daily_mart(
     """Upsert the dates that load ``run_id`` touches into the stored mart.
 
     The rows loaded up to and including the run are filtered to the touched
-    pickup dates (a semi-join against a list of dates, a few hundred rows at
-    most) before any aggregation, so the work is proportional to those
+    pickup dates (calendar dates, so few) in the scan, before any shuffle, so the work is proportional to those
     dates. Untouched dates keep their stored rows. The new mart is published
     as a new version; rerunning the same load recomputes the same values.
     """
-    stamp = trips.filter(F.col("_run_id") == run_id).agg(F.max("_loaded_at").alias("_at"))
-    loaded = trips.join(F.broadcast(stamp), F.col("_loaded_at") <= F.col("_at"), "inner").drop("_at")
-    touched = (
-        trips.filter(F.col("_run_id") == run_id)
-        .select(F.to_date(presets.RAW_PICKUP_COLUMN).alias("trip_date"))
-        .filter(F.col("trip_date").isNotNull())
-        .distinct()
-    )
-    scoped = loaded.join(
-        touched.withColumnRenamed("trip_date", "_d"), F.to_date(presets.RAW_PICKUP_COLUMN) == F.col("_d"), "left_semi"
-    )
+    pickup = F.col(presets.RAW_PICKUP_COLUMN)
+    load = trips.filter(F.col("_run_id") == run_id)
+    found = load.agg(F.max("_loaded_at").alias("at"), F.collect_set(F.to_date(pickup)).alias("days")).first()
+    days = sorted(found["days"])
+    if days:
+        # The range reaches the scan; the list then keeps the exact dates.
+        scoped = trips.filter(
+            (F.col("_loaded_at") <= wall_clock(found["at"]))
+            & (pickup >= F.lit(days[0])) & (pickup < F.lit(days[-1] + dt.timedelta(days=1)))
+            & F.to_date(pickup).isin(days)
+        )
+    else:
+        scoped = trips.limit(0)
     fresh = daily_mart(scoped, now)
     stored = versions.read_current(spark, mart_root, MART_SCHEMA)
     if stored is None:
         stored = spark.createDataFrame([], MART_SCHEMA)
-    kept = stored.join(touched, "trip_date", "left_anti")
+    kept = stored.filter(~F.col("trip_date").isin(days)) if days else stored
     merged = kept.unionByName(fresh.select(*kept.columns))
     path = versions.publish(merged, mart_root)
     return spark.read.parquet(path)

@@ -36,12 +36,18 @@ class RunReport:
     added: DataFrame
     sinks: list = field(default_factory=list)
     stage_errors: dict = field(default_factory=dict)
+    checks_failed: bool = False
+
+    @property
+    def succeeded(self) -> bool:
+        """Every stage ran, every check passed and every write worked."""
+        return not self.stage_errors and not self.checks_failed and all(s.ok for s in self.sinks)
 
 
 def _stage_failure(spark: SparkSession, check_name: str, check_type: str, run_id: str, err: Exception) -> DataFrame:
     text = f"{type(err).__name__}: {err}"
     return spark.createDataFrame(
-        [(check_name, check_type, "unknown", 1.0, None, [], run_id, text[-3000:])], FAILURE_SCHEMA
+        [(check_name, check_type, "unknown", 1.0, None, [], run_id, text)], FAILURE_SCHEMA
     )
 
 
@@ -71,8 +77,14 @@ def quality_run(
     failures: list[DataFrame] = []
 
     raw_root = posixpath.join(work, "raw_trips")
-    ingest_trips(spark, source_path, raw_root, run_id, now)
-    raw = versions.read_current(spark, raw_root)
+    try:
+        ingest_trips(spark, source_path, raw_root, run_id, now)
+        raw = versions.read_current(spark, raw_root)
+    except Exception as err:
+        # Nothing was loaded, and the later stages report on that.
+        report.stage_errors["ingest_trips"] = err
+        failures.append(_stage_failure(spark, "ingest_trips", "load", run_id, err))
+        raw = spark.createDataFrame([], presets.RAW_TRIP_SCHEMA)
 
     mart = None
     try:
@@ -114,6 +126,7 @@ def quality_run(
         failures.append(_stage_failure(spark, "run_suites", "expectation", run_id, err))
 
     all_failures = _persist(union_failures(*failures), posixpath.join(work, "failures"))
+    report.checks_failed = not all_failures.isEmpty()
     existing = store.read_store(spark, store_path)
     context = build_context(all_failures, existing, models, run_id, now, as_of)
     diagnoses = None
@@ -139,7 +152,7 @@ def quality_run(
         alert_payloads(added, dashboard_url).write.mode("append").parquet(outbox_path)
         report.sinks.append(store.SinkOutcome("alert_outbox", outbox_path, True, None))
     except Exception as err:
-        report.sinks.append(store.SinkOutcome("alert_outbox", outbox_path, False, None, f"{type(err).__name__}: {err}"[:300]))
+        report.sinks.append(store.SinkOutcome("alert_outbox", outbox_path, False, None, f"{type(err).__name__}: {err}"))
     report.added = added
     return report
 
