@@ -201,3 +201,14 @@ def test_both_check_families_share_one_scan(spark, sf001):
     plan.collect()
     assert _plan(plan).count("FileScan parquet") == 1
     assert shared_summary(combined).count() == 1
+
+
+def test_a_missing_source_becomes_an_incident(spark, sf001):
+    work = _fresh()
+    table = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    report = QR.quality_run(
+        spark, os.path.join(work, "no_such_source"), table("expectations"), table("column_tests"), table("model_definitions"),
+        *(os.path.join(work, x) for x in ("store", "log", "outbox", "stages")), "run-missing", NOW, NOW.date(),
+    )
+    assert not report.succeeded and "ingest_trips" in report.stage_errors
+    assert any(r.check_name == "ingest_trips" and r.failure_rate == 1.0 for r in report.added.collect())
