@@ -88,11 +88,12 @@ def daily_tip_rate(staged: DataFrame, tip: str = presets.TIP_COLUMN) -> DataFram
 
 def exact_percentiles(
     df: DataFrame,
-    group: Column,
+    keys: dict[str, Column],
     measures: dict[str, str],
     q: float,
 ) -> DataFrame:
-    """Exact continuous percentile ``q`` of several columns per group.
+    """Exact continuous percentile ``q`` of several columns per group; the
+    group's ``keys`` lead each result row.
 
     Non-null values are sorted v0..v(k-1); at p = q(k-1) the result is
     v[floor p] + (p - floor p)(v[ceil p] - v[floor p]).
@@ -104,7 +105,7 @@ def exact_percentiles(
     """
     names = list(measures)
     stacked = df.select(
-        group.alias("_g"),
+        *[c.alias(k) for k, c in keys.items()],
         F.explode(
             F.array(
                 *[
@@ -113,16 +114,16 @@ def exact_percentiles(
                 ]
             )
         ).alias("_m"),
-    ).select("_g", "_m.measure", "_m.value")
+    ).select(*keys, "_m.measure", "_m.value")
     counts = (
         stacked.filter(F.col("value").isNotNull())
-        .groupBy("_g", "measure", "value")
+        .groupBy(*keys, "measure", "value")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    part = Window.partitionBy("_g", "measure")
+    part = Window.partitionBy(*keys, "measure")
     running = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
-        "_g",
+        *keys,
         "measure",
         "value",
         (F.sum("_c").over(running) - F.col("_c")).alias("_first"),
@@ -131,29 +132,29 @@ def exact_percentiles(
     )
     pos = F.lit(q) * (F.col("_k") - F.lit(1)).cast("double")
     picked = ranked.select(
-        "_g",
+        *keys,
         "measure",
         pos.alias("_p"),
         F.when((F.col("_first") <= F.floor(pos)) & (F.floor(pos) <= F.col("_last")), F.col("value")).alias("_lo"),
         F.when((F.col("_first") <= F.ceil(pos)) & (F.ceil(pos) <= F.col("_last")), F.col("value")).alias("_hi"),
     )
-    per_measure = picked.groupBy("_g", "measure").agg(
+    per_measure = picked.groupBy(*keys, "measure").agg(
         F.max("_p").alias("_p"), F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi")
     )
     value = F.col("_lo") + (F.col("_p") - F.floor(F.col("_p"))) * (F.col("_hi") - F.col("_lo"))
-    return per_measure.groupBy("_g").agg(
+    return per_measure.groupBy(*keys).agg(
         *[F.max(F.when(F.col("measure") == n, value)).alias(n) for n in names]
     )
 
 
 def daily_p95(staged: DataFrame) -> DataFrame:
     """Exact 95th percentile of fare and distance per pickup date."""
-    return exact_percentiles(
-        staged,
-        F.to_date(F.col(presets.PICKUP_COLUMN)),
-        {"p95_fare": presets.FARE_COLUMN, "p95_distance": presets.DISTANCE_COLUMN},
-        0.95,
-    ).withColumnRenamed("_g", "trip_date")
+    return _trip_p95(staged, {"trip_date": F.to_date(F.col(presets.PICKUP_COLUMN))})
+
+
+def _trip_p95(staged: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    measures = {"p95_fare": presets.FARE_COLUMN, "p95_distance": presets.DISTANCE_COLUMN}
+    return exact_percentiles(staged, keys, measures, 0.95)
 
 
 def daily_p95_approx(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -181,24 +182,26 @@ def _clean_condition() -> Column:
     )
 
 
-def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
-    """The daily trip mart: one row per pickup date with a clean trip.
+def trip_measures(raw: DataFrame, now: dt.datetime, keys: dict[str, Column] | None = None) -> DataFrame:
+    """The mart's measures before rounding, per group of cast trips with a
+    clean trip; by default the groups are pickup dates.
 
     One pass over the cast rows computes the raw null counts and every clean
     measure together (clean rows are selected inside the aggregates), so the
     clean and raw sides share a scan and a shuffle and need no join; the
     percentiles take a second, column-pruned scan. Both results are one row
-    per date; adaptive execution turns their join into a broadcast once it
-    has measured them.
+    per group; adaptive execution turns their join into a broadcast once it
+    has measured them and they are small.
     """
+    keys = keys or {"trip_date": F.to_date(F.col(presets.PICKUP_COLUMN))}
     cast = cast_and_rename(raw, now)
     clean = _clean_condition()
 
     def when_clean(c: str) -> Column:
         return F.when(clean, F.col(c))
 
-    daily = (
-        cast.groupBy(_trip_date(presets.PICKUP_COLUMN))
+    measures = (
+        cast.groupBy(*[c.alias(k) for k, c in keys.items()])
         .agg(
             F.count_if(clean).alias("total_trips"),
             F.avg(when_clean(presets.FARE_COLUMN)).alias("avg_fare"),
@@ -211,10 +214,57 @@ def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
             F.count_if(F.col(presets.FARE_COLUMN).isNull()).alias("null_fare_count"),
             F.count_if(F.col(presets.DISTANCE_COLUMN).isNull()).alias("null_distance_count"),
         )
-        .filter((F.col("total_trips") > 0) & F.col("trip_date").isNotNull())
+        .filter(F.col("total_trips") > 0)
+    )
+    return measures.join(_trip_p95(stage_trips(raw, now), keys), list(keys), "left")
+
+
+def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
+    """The daily trip mart: one row per pickup date with a clean trip."""
+    return _round_mart(trip_measures(raw, now), now)
+
+
+def zone_mart(raw: DataFrame, now: dt.datetime, zone: str = presets.PICKUP_ZONE_COLUMN) -> DataFrame:
+    """The daily mart's measures per pickup date and pickup zone, unrounded.
+    A busy zone is combined map-side and stays one row."""
+    keys = {"trip_date": F.to_date(F.col(presets.PICKUP_COLUMN)), zone: F.col(zone)}
+    rates = _null_rates(trip_measures(raw, now, keys)).withColumn("updated_at", wall_clock(now))
+    return rates.select("trip_date", zone, *MART_COLUMNS[1:])
+
+
+def _null_rates(measures: DataFrame) -> DataFrame:
+    return measures.withColumns({
+        f"null_{name}_pct": F.try_divide(F.col(f"null_{name}_count"), F.col("raw_total")) for name in ("fare", "distance")
+    })
+
+
+#: The mart's measures that tell of faults in the feed.
+QUALITY_SIGNALS = ("p95_fare", "p95_distance", "null_fare_pct", "null_distance_pct")
+
+
+def mart_spikes(raw: DataFrame, now: dt.datetime, factor: float = 1.5) -> DataFrame:
+    """Per mart date and quality signal: its value, its mean over the mart
+    dates of the seven calendar days before, and whether the value is more
+    than ``factor`` times that mean. Later dates never change a row."""
+    signals = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in QUALITY_SIGNALS])
+    rows = _null_rates(trip_measures(raw, now)).select("trip_date", F.inline(signals))
+    week = Window.partitionBy("signal").orderBy(F.unix_date("trip_date")).rangeBetween(-7, -1)
+    return rows.withColumn("baseline", F.avg("value").over(week)).withColumn(
+        "is_spike", F.col("value") > F.lit(factor) * F.col("baseline")
     )
-    p95 = daily_p95(stage_trips(raw, now))
-    return _round_mart(daily.join(p95, "trip_date", "left"), now)
+
+
+def latest_trips(
+    raw: DataFrame, record_key: str = "trip_id", loaded_at: str = "_loaded_at", run: str = "_run_id"
+) -> DataFrame:
+    """Every record once, as its latest load delivered it (the greatest run
+    id where loads share a time).
+
+    Spark keeps only the first row per key in each task before the shuffle,
+    so a record that was delivered very often does not gather in one task.
+    """
+    newest = Window.partitionBy(record_key).orderBy(F.col(loaded_at).desc_nulls_last(), F.col(run).desc_nulls_last())
+    return raw.withColumn("_place", F.row_number().over(newest)).filter(F.col("_place") == 1).drop("_place")
 
 
 def daily_mart_from_staged(staged: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions import wall_clock
@@ -188,3 +188,33 @@ def sort_incidents(incidents: DataFrame, sort_by: str = "time", ascending: bool
     order = F.col("_key").asc_nulls_last() if ascending else F.col("_key").desc_nulls_last()
     ranked = with_position(keyed, [order, F.col("incident_id").asc_nulls_last()])
     return ranked.select("position", *cols)
+
+
+def failure_episodes(incidents: DataFrame) -> DataFrame:
+    """Lasting problems: per check and column, each unbroken series of
+    calendar dates with an incident, its days, its distinct incidents and its
+    largest failure rate.
+
+    Copies of an incident are folded first, then incidents into dates, both
+    map-side; only the dates of a problem meet in one task.
+    """
+    problem = ["check_name", "column_name"]
+    rate = F.col("failure_rate")
+    once = incidents.groupBy(*problem, F.to_date("created_at").alias("day"), "incident_id").agg(
+        F.max(F.when(~F.isnan(rate), rate)).alias("peak")
+    )
+    days = once.groupBy(*problem, "day").agg(F.count(F.lit(1)).alias("n"), F.max("peak").alias("peak"))
+    # Within a series, the date and its rank grow alike.
+    place = F.row_number().over(Window.partitionBy(*problem).orderBy("day"))
+    return (
+        days.withColumn("series", F.unix_date("day") - place)
+        .groupBy(*problem, "series")
+        .agg(
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.sum("n").alias("incident_count"),
+            F.max("peak").alias("peak_failure_rate"),
+        )
+        .drop("series")
+    )

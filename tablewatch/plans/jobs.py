@@ -28,6 +28,7 @@ from tablewatch.operators.incidents import alert_payloads as _alert_payloads
 from tablewatch.operators.incidents import build_incidents as _build_incidents
 from tablewatch.operators.incidents import incident_id as _incident_id
 from tablewatch.operators.incidents import union_failures as _union_failures
+from tablewatch.operators.segments import fault_segments as fault_sources
 from tablewatch.operators.targets import Target, trip_targets
 from tablewatch.plans import models as MODELS
 from tablewatch.plans import quality_run as QR
@@ -181,6 +182,20 @@ def daily_mart_merge(spark: SparkSession, folder: str) -> DataFrame:
     return MODELS.merge_daily_mart(spark, raw, root, last["_run_id"], NOW).orderBy("trip_date")
 
 
+def zone_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart per pickup date and zone, rebuilt in full."""
+    root = posixpath.join(run_folder(spark, "zone_mart"), "zone_trip_mart")
+    return spark.read.parquet(versions.publish(M.zone_mart(_raw(spark, folder), NOW), root))
+
+
+def mart_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return M.mart_spikes(_raw(spark, folder), NOW)
+
+
+def latest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return M.latest_trips(_raw(spark, folder))
+
+
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per load run, the rows it delivered again after an earlier load and
     its exact repeated rows."""
@@ -247,6 +262,12 @@ def fault_drill(spark: SparkSession, folder: str) -> DataFrame:
     return E.run_suite(read_table(spark, folder, "expectations"), targets, CAST_SUITE)
 
 
+def fault_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The sources of the trips that offend the failed checks."""
+    trips = {name: t for name, t in _targets(spark, folder).items() if name != presets.MART_MODEL}
+    return fault_sources(read_table(spark, folder, "expectations"), trips, presets.SEGMENT_COLUMNS)
+
+
 def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return E.expect_not_null(_targets(spark, folder)[presets.CAST_MODEL], 1.0)
 
@@ -370,6 +391,10 @@ def severity_trend_dense(spark: SparkSession, folder: str) -> DataFrame:
     return R.severity_trend_dense(_report_rows(spark, folder), AS_OF)
 
 
+def failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.failure_episodes(_incidents(spark, folder))
+
+
 def distinct_check_types(spark: SparkSession, folder: str) -> DataFrame:
     return R.distinct_check_types(_incidents(spark, folder))
 

@@ -61,6 +61,10 @@ PASSENGER_COLUMN = "passenger_count"
 TOTAL_COLUMN = "total_amount"
 TIP_COLUMN = "tip_amount"
 VENDOR_COLUMN = "vendor_id"
+PICKUP_ZONE_COLUMN = "pickup_location_id"
+
+# Columns by which offending trips are broken down, to find their source.
+SEGMENT_COLUMNS = ["vendor_id", "payment_type", "pickup_location_id", "_run_id"]
 
 RAW_PICKUP_COLUMN = "tpep_pickup_datetime"
 RAW_FARE_COLUMN = "fare_amount"

@@ -74,7 +74,7 @@ def test_exact_percentiles_match_numpy(spark):
     rows = [(rng.randint(0, 4), float(rng.randint(0, 60)) / 4) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g int, v double")
     for q in (0.0, 0.5, 0.95, 1.0):
-        got = {r._g: r.p for r in M.exact_percentiles(df, F.col("g"), {"p": "v"}, q).collect()}
+        got = {r.g: r.p for r in M.exact_percentiles(df, {"g": F.col("g")}, {"p": "v"}, q).collect()}
         for g in range(5):
             vals = np.array([v for gg, v in rows if gg == g])
             assert got[g] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
