@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
 from tablewatch.functions import round_to
 from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
+from tablewatch.sources.tables import checkpointed
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -195,6 +196,28 @@ def run_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> DataFrame:
     return out.select(*RESULT_COLUMNS)
 
 
+def run_every_test(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[DataFrame, list[str]]:
+    """:func:`run_tests`, computed at once, and the models that can't be read
+    in full.
+
+    A value that can't be cast stops every test that shares its scan. The
+    tests then run one by one, each reading only its own columns; those that
+    still can't run are skipped.
+    """
+    try:
+        return checkpointed(run_tests(tests, targets)), []
+    except PySparkException:
+        rows, broken = [], set()
+    for test in tests:
+        try:
+            rows += run_tests([test], targets).collect()
+        except PySparkException:
+            rows.append((test.test_id, test.model_name, test.column_name, test.test_name, "skipped", None, None))
+            broken.add(test.model_name)
+    spark = next(iter(targets.values())).base.sparkSession
+    return spark.createDataFrame(rows, RESULT_SCHEMA), sorted(broken)
+
+
 def _result(test: ColumnTest, failing: Column, rows: Column) -> Column:
     return F.struct(
         F.lit(test.test_id).alias("test_id"),

@@ -24,6 +24,7 @@ from tablewatch.operators import expectations as E
 from tablewatch.operators import metrics as M
 from tablewatch.operators import reports as R
 from tablewatch.operators import staging as S
+from tablewatch.operators.custom_checks import run_custom_checks
 from tablewatch.operators.incidents import alert_payloads as _alert_payloads
 from tablewatch.operators.incidents import build_incidents as _build_incidents
 from tablewatch.operators.incidents import incident_id as _incident_id
@@ -297,7 +298,8 @@ def _tests(spark: SparkSession, folder: str) -> list[C.ColumnTest]:
 
 def run_contracts(spark: SparkSession, folder: str) -> DataFrame:
     targets, failed = _built_targets(spark, folder)
-    results = C.run_tests(_tests(spark, folder), targets)
+    results, broken = C.run_every_test(_tests(spark, folder), targets)
+    failed = sorted({*failed, *broken})
     if failed:
         results = results.unionByName(C.build_failure_rows(spark, failed))
     return results
@@ -310,7 +312,7 @@ def contract_failures(spark: SparkSession, folder: str) -> DataFrame:
 def _test_counts(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     targets, _ = _built_targets(spark, folder)
     tests = [t for t in _tests(spark, folder) if t.test_name == kind]
-    return C.run_tests(tests, targets).filter(F.col("status") != "skipped").select("test_id", "failing_rows")
+    return C.run_every_test(tests, targets)[0].filter(F.col("status") != "skipped").select("test_id", "failing_rows")
 
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,6 +351,18 @@ def union_failures(spark: SparkSession, folder: str) -> DataFrame:
     return _union_failures(C.contract_failures(results, RUN_ID), suites)
 
 
+def custom_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of two kinds of our own: flags are Y or N, vendors are known."""
+    targets = _targets(spark, folder)
+    return run_custom_checks(
+        read_table(spark, folder, "expectations"),
+        read_table(spark, folder, "column_tests"),
+        targets,
+        {"expect_column_values_to_match_regex": lambda c: c.isNull() | ~c.cast("string").isin("Y", "N")},
+        {"relationships": lambda c: c.isNotNull() & ~F.coalesce(c.try_cast("double").isin(1.0, 2.0), F.lit(False))},
+    )
+
+
 # Incident reports
 
 

@@ -109,7 +109,9 @@ def quality_run(
     try:
         if contract_results is None:
             tests = contracts.load_tests(column_tests)
-            contract_results = _persist(contracts.run_tests(tests, cast_targets), posixpath.join(work, "contract_results_alone"))
+            found, broken = contracts.run_every_test(tests, cast_targets)
+            found = found.unionByName(contracts.build_failure_rows(spark, broken))
+            contract_results = _persist(found, posixpath.join(work, "contract_results_alone"))
         failures.append(contracts.contract_failures(contract_results, run_id))
     except Exception as err:
         report.stage_errors["run_contracts"] = err
