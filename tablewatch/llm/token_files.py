@@ -67,21 +67,23 @@ def unpack_block(data: bytes, at: int = 0) -> np.ndarray:
 
 
 class ByteLevelEncoder:
-    """Ids of whole texts as ``Tokenizer.encode`` gives them for a byte-level
-    BPE model without normaliser, special strings taken as ordinary text.
+    """Ids of whole texts as ``Tokenizer.encode`` gives them, without special
+    tokens around them, for a byte-level BPE model without normaliser.
 
     The tokenizer's own splitter always cuts before a space between two other
     characters, so a text is cut there first and each piece is encoded once.
     The same goes for a line break between two other characters. A piece of
     letters, with or without a closing mark, is at most two words; others go
     through the splitter, and so do whole texts in which white space meets a
-    space.
+    space. Texts that hold an added token, such as ``<|endoftext|>``, go through
+    the tokenizer itself, which gives it an id of its own.
     """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError("a byte-level BPE tokenizer without normaliser is needed")
+        self.tokenizer, self.added = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.letters = _SplitterLetters(self.split)
         self.line_break = self.letters[ord("\n")]
@@ -110,6 +112,9 @@ class ByteLevelEncoder:
         return self.whole(before + piece)
 
     def encode(self, text: str) -> bytes:
+        for token in self.added:
+            if token in text:
+                return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         start, *pieces = text.split(" ")
         try:
             return self.starts[start] + b"".join(map(self.pieces.__getitem__, pieces))
