@@ -13,6 +13,7 @@ from tablewatch.llm import (
     decontamination,
     language_id,
     line_dedup,
+    passage_dedup,
     quality,
     secret_scan,
     sentencepiece_text,
@@ -133,3 +134,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding: how many others have a cosine of 0.95 or more with it,
     and the group that such links connect."""
     return vector_dedup.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its bytes lie in passages of 50 bytes that an
+    earlier document holds, and the digest of the bytes that stay."""
+    kept = passage_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return kept.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
