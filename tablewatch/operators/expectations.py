@@ -27,12 +27,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablewatch.functions import is_missing, json_options, round_to
 from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
+from tablewatch.sources.tables import checkpointed
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
@@ -121,8 +123,14 @@ def violation(spec: Expectation, df: DataFrame) -> Column:
     return cond
 
 
+def checked_column(spec: Expectation) -> str | None:
+    """The column that results name; row counts concern the whole table."""
+    return "table" if spec.expectation_type == ROW_COUNT else spec.column_name
+
+
 def _agg_name(kind: str, spec: Expectation) -> str:
-    suite = re.sub(r"[^A-Za-z0-9]", "_", spec.suite_name)
+    # Other characters are spelt out, so that no two suites share a name.
+    suite = re.sub(r"[^A-Za-z0-9]", lambda c: f"_{ord(c[0])}_", spec.suite_name)
     return f"_{kind}_{suite}_{spec.position}"
 
 
@@ -132,7 +140,7 @@ def _result_struct(spec: Expectation, target: Target, reason: str | None) -> Col
         F.lit(spec.suite_name).cast("string").alias("suite_name"),
         F.lit(spec.position).cast("int").alias("position"),
         F.lit(spec.expectation_type).cast("string").alias("expectation_type"),
-        F.lit("table" if spec.expectation_type == ROW_COUNT else spec.column_name).cast("string").alias("column_name"),
+        F.lit(checked_column(spec)).cast("string").alias("column_name"),
     ]
     if reason is not None:
         return F.struct(
@@ -301,6 +309,26 @@ def run_checks(specs: list[Expectation], targets: dict[str, Target], group: list
     return out
 
 
+def run_every_check(specs: list[Expectation], targets: dict[str, Target]) -> DataFrame:
+    """:func:`run_checks`, computed at once. If a value of some column can't be
+    read, the checks run one by one, each over its own columns, and only those
+    that still can't run are skipped."""
+    spark = next(iter(targets.values())).base.sparkSession
+    if not specs:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    try:
+        return checkpointed(run_checks(specs, targets).select(*RESULT_COLUMNS))
+    except PySparkException:
+        rows = []
+    for spec in specs:
+        try:
+            rows += run_checks([spec], targets).select(*RESULT_COLUMNS).collect()
+        except PySparkException as err:
+            reason = f"a value can't be read: {err.getCondition()}"
+            rows.append((spec.suite_name, spec.position, spec.expectation_type, checked_column(spec), "skipped", None, None, None, reason))
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
 def run_suite(expectations: DataFrame, targets: dict[str, Target], suite_name: str) -> DataFrame:
     """Every expectation of one suite over its whole target, one row each."""
     specs = load_specs(expectations, suite_name)
@@ -351,13 +379,12 @@ def suite_summary(results: DataFrame, expectations: DataFrame, run_id: str) -> D
 def offending_samples(specs: list[Expectation], targets: dict[str, Target], limit: int = 10) -> DataFrame | None:
     """Up to ``limit`` offending rows per not-null or range check, in target
     key order: suite_name, position, sample_rank and the row as JSON plus its
-    key columns.
+    key columns. Pass only the checks that failed.
 
-    Checks whose targets share a base table take one pass over it: each row
-    is exploded once per check it offends (restricted to the check's
-    target) and ranked per check. Spark pushes the rank limit below the
-    shuffle (a per-partition top-k before the exchange), so a check that
-    nearly every row offends still moves only ``limit`` rows per task.
+    Checks whose targets share a base table take one pass over it. Only the
+    key and a hash of each offending row are ranked, and Spark cuts the ranks
+    before the shuffle. A second pass fetches the chosen rows: at most
+    ``limit`` per check, so they can be broadcast.
     """
     by_base: dict[int, list[tuple[Expectation, Target]]] = {}
     for spec in specs:
@@ -369,26 +396,26 @@ def offending_samples(specs: list[Expectation], targets: dict[str, Target], limi
     for group in by_base.values():
         base = group[0][1].base
         key = group[0][1].key
-        tags = F.array(
-            *[
-                F.when(
-                    t.within(violation(s, base)),
-                    F.struct(F.lit(s.suite_name).alias("suite_name"), F.lit(s.position).alias("position")),
-                )
-                for s, t in group
-            ]
-        )
-        exploded = base.select(
-            *[F.col(k) for k in key],
-            F.struct(*base.columns).alias("_row"),
+        check = lambda s: F.struct(F.lit(s.suite_name).alias("suite_name"), F.lit(s.position).alias("position"))
+        tags = F.array(*[F.when(t.within(violation(s, base)), check(s)) for s, t in group])
+        # Rows that share a key are told apart by their values.
+        row = F.xxhash64(*[F.col(c) for c in base.columns])
+        offending = base.select(
+            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)], row.alias("_hash"),
             F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("_check"),
-        ).select("_check.suite_name", "_check.position", "_row", *key)
-        w = Window.partitionBy("suite_name", "position").orderBy(*[F.col(k).asc_nulls_last() for k in key])
-        ranked = exploded.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= limit)
-        # Rows become JSON only after the limit: ten per check, not every offender.
+        ).select("_check.suite_name", "_check.position", "_hash", *[f"_key{i}" for i in range(len(key))])
+        order = [F.col(f"_key{i}").asc_nulls_last() for i in range(len(key))]
+        w = Window.partitionBy("suite_name", "position").orderBy(*order, "_hash")
+        chosen = offending.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= limit)
+        same = row == F.col("_hash")
+        for i, k in enumerate(key):
+            same = same & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        # Read once by every task, so computed first.
+        fetched = base.join(F.broadcast(chosen), same).dropDuplicates(["suite_name", "position", "sample_rank"])
         parts.append(
-            ranked.select(
-                "suite_name", "position", "sample_rank", F.to_json("_row", json_options()).alias("row_json"),
+            fetched.select(
+                "suite_name", "position", "sample_rank",
+                F.to_json(F.struct(*base.columns), json_options()).alias("row_json"),
                 *[F.col(k) for k in key],
             )
         )
@@ -400,16 +427,21 @@ def offending_samples(specs: list[Expectation], targets: dict[str, Target], limi
     return out
 
 
+def _failed(specs: list[Expectation], results: DataFrame) -> list[Expectation]:
+    """The specs whose check failed; results are one row per spec."""
+    failed = {(r.suite_name, r.position) for r in results.filter(F.col("status") == "failed").select("suite_name", "position").collect()}
+    return [s for s in specs if (s.suite_name, s.position) in failed]
+
+
 def sample_bad_rows(expectations: DataFrame, targets: dict[str, Target], suite_name: str, limit: int = 10) -> DataFrame:
     """First offending rows of each failed not-null or range check of a suite."""
     specs = load_specs(expectations, suite_name)
-    results = run_checks(specs, targets).filter(F.col("status") == "failed").select("suite_name", "position")
-    samples = offending_samples(specs, targets, limit)
+    samples = offending_samples(_failed(specs, run_checks(specs, targets)), targets, limit) if specs else None
     spark = expectations.sparkSession
     schema = "suite_name string, position int, sample_rank int, trip_id bigint, _loaded_at timestamp_ntz"
     if samples is None:
         return spark.createDataFrame([], schema)
-    return samples.join(results, ["suite_name", "position"], "left_semi").select(
+    return samples.select(
         "suite_name", "position", F.col("sample_rank").cast("int"), "trip_id", "_loaded_at"
     )
 
@@ -436,10 +468,14 @@ def suite_failures(
     spark = expectations.sparkSession
     if not specs:
         return spark.createDataFrame([], FAILURE_SCHEMA)
-    if results is None:
-        results = run_checks(specs, targets)
+    results = checkpointed(run_checks(specs, targets) if results is None else results)
     failed = results.filter(F.col("status") == "failed")
-    samples = offending_samples(specs, targets, limit)
+    samples = offending_samples(_failed(specs, results), targets, limit)
+    try:
+        samples = samples and checkpointed(samples)
+    except PySparkException:
+        # A row that can't be read in full stops the samples, not the failures.
+        samples = None
     if samples is not None:
         lists = samples.groupBy("suite_name", "position").agg(
             F.transform(

@@ -224,6 +224,13 @@ def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
     return _round_mart(trip_measures(raw, now), now)
 
 
+def load_marts(raw: DataFrame, now: dt.datetime, load_date: str = "load_date", loaded_at: str = "_loaded_at") -> DataFrame:
+    """The daily mart of every load date as if its rows were all there are;
+    ``load_date`` leads each row."""
+    keys = {load_date: F.to_date(F.col(loaded_at)), "trip_date": F.to_date(F.col(presets.PICKUP_COLUMN))}
+    return _round_mart(trip_measures(raw, now, keys), now, load_date)
+
+
 def zone_mart(raw: DataFrame, now: dt.datetime, zone: str = presets.PICKUP_ZONE_COLUMN) -> DataFrame:
     """The daily mart's measures per pickup date and pickup zone, unrounded.
     A busy zone is combined map-side and stays one row."""
@@ -284,8 +291,9 @@ def daily_mart_from_staged(staged: DataFrame, raw: DataFrame, now: dt.datetime)
     return _round_mart(joined, now)
 
 
-def _round_mart(daily: DataFrame, now: dt.datetime) -> DataFrame:
+def _round_mart(daily: DataFrame, now: dt.datetime, *more_keys: str) -> DataFrame:
     return daily.select(
+        *more_keys,
         "trip_date",
         F.col("total_trips").cast("bigint").alias("total_trips"),
         round_to(F.col("avg_fare"), 2).alias("avg_fare"),

@@ -30,6 +30,7 @@ from tablewatch.operators.incidents import build_incidents as _build_incidents
 from tablewatch.operators.incidents import incident_id as _incident_id
 from tablewatch.operators.incidents import union_failures as _union_failures
 from tablewatch.operators.segments import fault_segments as fault_sources
+from tablewatch.operators.suite_trend import suite_trend as load_by_load
 from tablewatch.operators.targets import Target, trip_targets
 from tablewatch.plans import models as MODELS
 from tablewatch.plans import quality_run as QR
@@ -250,6 +251,11 @@ def suite_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return E.suite_by_day(read_table(spark, folder, "expectations"), _targets(spark, folder), SUITE, presets.PICKUP_COLUMN)
 
 
+def suite_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check's failure rate per load date, beside its incidents."""
+    return load_by_load(read_table(spark, folder, "expectations"), _raw(spark, folder), _incidents(spark, folder), NOW)
+
+
 def validation_sample(spark: SparkSession, folder: str) -> DataFrame:
     targets = _targets(spark, folder)
     capped = {name: E.validation_sample(t, 50_000) for name, t in targets.items()}
@@ -344,7 +350,8 @@ def union_failures(spark: SparkSession, folder: str) -> DataFrame:
     share one aggregation per table."""
     targets, failed = _built_targets(spark, folder)
     ex = read_table(spark, folder, "expectations")
-    results, suite_results = QR.run_check_families(_tests(spark, folder), E.load_specs(ex), targets)
+    results, suite_results, broken = QR.run_all_checks(_tests(spark, folder), E.load_specs(ex), targets)
+    failed = sorted({*failed, *broken})
     if failed:
         results = results.unionByName(C.build_failure_rows(spark, failed))
     suites = E.suite_failures(ex, targets, RUN_ID, results=suite_results)
@@ -367,7 +374,7 @@ def custom_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return INC.load_incidents(_incidents(spark, folder))
+    return INC.load_incidents(INC.readable_store(spark, table_path(folder, "incidents")))
 
 
 def load_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,3 +559,8 @@ def daily_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn | None =
 
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     return daily_run(spark, folder).added
+
+
+def run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the daily job went, stage by stage."""
+    return daily_run(spark, folder).stages(spark)

@@ -14,6 +14,7 @@ import datetime as dt
 import posixpath
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,18 @@ from tablewatch.sources import versions
 from tablewatch.sources.tables import checkpointed
 
 
+#: The stages of a run, in order.
+STAGES = ("ingest", "models", "contracts", "suites", "incident_store", "incident_log", "alerts")
+STAGE_SCHEMA = "position int, stage string, status string, items bigint, failures bigint, error string, run_status string"
+
+
 @dataclass
 class RunReport:
     run_id: str
     added: DataFrame
     sinks: list = field(default_factory=list)
+    # Stage -> (items, failures, error), entered as each stage ends.
+    ledger: dict = field(default_factory=dict)
     stage_errors: dict = field(default_factory=dict)
     checks_failed: bool = False
 
@@ -43,6 +51,35 @@ class RunReport:
         """Every stage ran, every check passed and every write worked."""
         return not self.stage_errors and not self.checks_failed and all(s.ok for s in self.sinks)
 
+    def enter(self, stage: str, items: int, failures: int = 0) -> None:
+        self.ledger[stage] = (int(items), int(failures), None)
+
+    def enter_error(self, stage: str, error: Exception | str) -> None:
+        """The stage could not run or write."""
+        self.ledger[stage] = (0, 1, error if isinstance(error, str) else f"{type(error).__name__}: {error}")
+
+    def enter_sink(self, stage: str, outcome: store.SinkOutcome) -> None:
+        self.sinks.append(outcome)
+        if outcome.ok:
+            self.enter(stage, outcome.rows)
+        else:
+            self.enter_error(stage, outcome.error)
+
+    def stages(self, spark: SparkSession) -> DataFrame:
+        """One row per stage: what it handled, what failed, and why it could
+        not run, with the status of the whole run."""
+        run = "failed" if any(failures for _, failures, _ in self.ledger.values()) else "ok"
+        rows = []
+        for place, stage in enumerate(STAGES, 1):
+            items, failures, error = self.ledger[stage]
+            rows.append((place, stage, "failed" if failures else "ok", items, failures, error, run))
+        return spark.createDataFrame(rows, STAGE_SCHEMA)
+
+
+def _checked(results: DataFrame) -> tuple[int, int]:
+    """How many checks ran, and how many of them failed."""
+    return tuple(results.agg(F.count_if(F.col("status") != "skipped"), F.count_if(F.col("status") == "failed")).first())
+
 
 def _stage_failure(spark: SparkSession, check_name: str, check_type: str, run_id: str, err: Exception) -> DataFrame:
     text = f"{type(err).__name__}: {err}"
@@ -78,20 +115,23 @@ def quality_run(
 
     raw_root = posixpath.join(work, "raw_trips")
     try:
-        ingest_trips(spark, source_path, raw_root, run_id, now)
+        loaded = ingest_trips(spark, source_path, raw_root, run_id, now).first()["loaded_rows"]
+        report.enter("ingest", loaded)
         raw = versions.read_current(spark, raw_root)
     except Exception as err:
         # Nothing was loaded, and the later stages report on that.
         report.stage_errors["ingest_trips"] = err
+        report.enter_error("ingest", err)
         failures.append(_stage_failure(spark, "ingest_trips", "load", run_id, err))
         raw = spark.createDataFrame([], presets.RAW_TRIP_SCHEMA)
 
     mart = None
     try:
-        materialize_models(spark, raw, now, posixpath.join(work, "warehouse"))
+        report.enter("models", materialize_models(spark, raw, now, posixpath.join(work, "warehouse")).count())
         mart = spark.table(presets.MART_MODEL)
     except Exception as err:
         report.stage_errors["build_models"] = err
+        report.enter_error("models", err)
         failures.append(_stage_failure(spark, contracts.BUILD_TEST, "contract", run_id, err))
 
     cast_targets = _targets(raw, now, mart)
@@ -112,25 +152,38 @@ def quality_run(
             found, broken = contracts.run_every_test(tests, cast_targets)
             found = found.unionByName(contracts.build_failure_rows(spark, broken))
             contract_results = _persist(found, posixpath.join(work, "contract_results_alone"))
+        report.enter("contracts", *_checked(contract_results.where(F.col("test_name") != contracts.BUILD_TEST)))
         failures.append(contracts.contract_failures(contract_results, run_id))
     except Exception as err:
         report.stage_errors["run_contracts"] = err
+        report.enter_error("contracts", err)
         failures.append(_stage_failure(spark, "run_contracts", "contract", run_id, err))
 
     try:
+        if suite_results is None:
+            specs = expectations.load_specs(expectations_table)
+            suite_results = _persist(expectations.run_every_check(specs, cast_targets), posixpath.join(work, "suite_results_alone"))
         suite_failed = _persist(
             expectations.suite_failures(expectations_table, cast_targets, run_id, results=suite_results),
             posixpath.join(work, "suite_failures"),
         )
+        report.enter("suites", *_checked(suite_results))
         failures.append(suite_failed)
     except Exception as err:
         report.stage_errors["run_suites"] = err
+        report.enter_error("suites", err)
         failures.append(_stage_failure(spark, "run_suites", "expectation", run_id, err))
 
     all_failures = _persist(union_failures(*failures), posixpath.join(work, "failures"))
     report.checks_failed = not all_failures.isEmpty()
-    existing = store.read_store(spark, store_path)
-    context = build_context(all_failures, existing, models, run_id, now, as_of)
+    context_path = posixpath.join(work, "context")
+    try:
+        history = store.read_store(spark, store_path)
+        context = _persist(build_context(all_failures, history, models, run_id, now, as_of), context_path)
+    except Exception:
+        # The store can't be read; the append below reports that.
+        history = spark.createDataFrame([], store.INCIDENT_SCHEMA)
+        context = _persist(build_context(all_failures, history, models, run_id, now, as_of), f"{context_path}_alone")
     diagnoses = None
     if diagnose is not None:
         keyed = render_report(context).withColumn(
@@ -147,18 +200,32 @@ def quality_run(
     batch = build_incidents(context, diagnoses, now)
 
     added, outcome = store.append_incidents(spark, batch, store_path)
-    report.sinks.append(outcome)
+    report.enter_sink("incident_store", outcome)
     _, log_outcome = store.append_incidents_json(spark, added, log_path)
-    report.sinks.append(log_outcome)
+    report.enter_sink("incident_log", log_outcome)
     try:
         alert_payloads(added, dashboard_url).write.mode("append").parquet(outbox_path)
-        report.sinks.append(store.SinkOutcome("alert_outbox", outbox_path, True, None))
+        alerts = store.SinkOutcome("alert_outbox", outbox_path, True, added.count())
     except Exception as err:
-        report.sinks.append(store.SinkOutcome("alert_outbox", outbox_path, False, None, f"{type(err).__name__}: {err}"))
+        alerts = store.SinkOutcome("alert_outbox", outbox_path, False, None, f"{type(err).__name__}: {err}")
+    report.enter_sink("alerts", alerts)
     report.added = added
     return report
 
 
+def run_all_checks(
+    tests: list[contracts.ColumnTest], specs: list[expectations.Expectation], targets: dict[str, Target]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """:func:`run_check_families`, computed at once, and the models that can't
+    be read in full: a value that can't be cast stops only the checks that
+    read its column."""
+    try:
+        return *map(checkpointed, run_check_families(tests, specs, targets)), []
+    except PySparkException:
+        results, broken = contracts.run_every_test(tests, targets)
+        return results, expectations.run_every_check(specs, targets), broken
+
+
 def run_check_families(
     tests: list[contracts.ColumnTest],
     specs: list[expectations.Expectation],

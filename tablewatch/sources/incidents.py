@@ -70,6 +70,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], INCIDENT_SCHEMA)
 
 
+def readable_store(spark: SparkSession, path: str) -> DataFrame:
+    """The store as reports read it: a damaged one is empty, like a missing
+    one. Counting reads the footer of every file, and so finds the damage."""
+    try:
+        rows = read_store(spark, path)
+        rows.count()
+        return rows
+    except Exception:  # damage shows as many kinds of error
+        return spark.createDataFrame([], INCIDENT_SCHEMA)
+
+
 def incident_rows(incidents: DataFrame) -> DataFrame:
     """Stored incidents with the rate as a percentage (the report input)."""
     return with_rate_pct(incidents.select(*INCIDENT_COLUMNS))
@@ -140,11 +151,11 @@ def append_incidents(spark: SparkSession, batch: DataFrame, store_path: str) ->
     the sink's outcome. A failing write is reported, not raised.
     """
     candidates = batch.select(*INCIDENT_COLUMNS).dropDuplicates(["incident_id"])
-    known = read_store(spark, store_path).select("incident_id")
-    fresh = candidates.join(known, "incident_id", "left_anti")
     part = f"append-{uuid.uuid4().hex}"
     staging = posixpath.join(store_path.rstrip("/") + "_appends", part)
     try:
+        known = read_store(spark, store_path).select("incident_id")
+        fresh = candidates.join(known, "incident_id", "left_anti")
         fresh.write.mode("error").parquet(staging)
         written = spark.read.schema(INCIDENT_SCHEMA).parquet(staging)
         written.write.mode("append").parquet(store_path)
@@ -172,7 +183,7 @@ def append_incidents_json(spark: SparkSession, added: DataFrame, log_path: str)
     lines = incident_json_lines(added)
     try:
         lines.select("line").write.mode("append").text(log_path)
-        return lines, SinkOutcome("incident_log", log_path, True, None)
+        return lines, SinkOutcome("incident_log", log_path, True, added.count())
     except Exception as err:
         return lines, SinkOutcome("incident_log", log_path, False, None, f"{type(err).__name__}: {err}")
 
