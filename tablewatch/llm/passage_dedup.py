@@ -41,6 +41,7 @@ CROWDED = 64
 #: Bytes of text whose segments are compared in one task.
 BYTES_PER_BUCKET = 1 << 24
 
+KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 SEGMENT = np.dtype([("anchor", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("copy", "<i8"), ("start", "<i8"), ("left", "u1"), ("n", "u1")])
 #: What tasks say about a segment, ``n`` passages from ``start`` on of which
@@ -88,6 +89,9 @@ def _segments(text: bytes, min_bytes: int) -> Iterator[np.ndarray]:
         for at in range(0, 2 * min_bytes - gram, size):
             value = _mixed(value, pieces[np.minimum(start + at, last)])
         out["hash"] = value ^ (value >> np.uint64(31))
+        # 48 bits of each are plenty, and zeros pack well.
+        out["anchor"] &= KEPT_BITS
+        out["hash"] &= KEPT_BITS
         yield out
 
 
