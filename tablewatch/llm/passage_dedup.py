@@ -36,8 +36,9 @@ from tablewatch.sources.tables import stored
 BLOCK = 1 << 18
 #: Segments that a task compares among themselves before it sends them on.
 SETTLED_AT_ONCE = 1_000_000
-#: An anchor with more different segments than this in one task is crowded.
-CROWDED = 64
+#: Different segments of one anchor that may be compared together. A task takes
+#: an anchor for crowded beyond its share of them.
+MOST_TOGETHER = 200_000
 #: Bytes of text whose segments are compared in one task.
 BYTES_PER_BUCKET = 1 << 24
 
@@ -137,7 +138,7 @@ def _settled(rows: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     yield _findings(rows[later], REMOVE, bucket=spread)
     new_anchor = _first(rows, rows["anchor"])[0]
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
-    crowded = kinds > CROWDED
+    crowded = kinds > max(1, MOST_TOGETHER // buckets)
     apart = rows[crowded & ~later]
     yield _findings(apart, COMPARE_EACH, bucket=np.arange(len(apart)) % buckets)
     # One segment without passages tells the others that an anchor is crowded.
@@ -172,6 +173,14 @@ def _compared(rows: pa.Table) -> pa.Table:
     return pa.concat_tables([known, pa.Table.from_batches(out)]).drop(["bucket", "packed"])
 
 
+def _parts(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """The fields of each list of structs; of a null none have values."""
+    columns = [np.asarray(c) for c in lists.flatten().flatten()]
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+        yield [c[begin:end] for c in columns]
+
+
 def _fetched(min_bytes: int, buckets: int):
     """Cuts the texts of open segments out of their documents."""
     names = ["bucket", "doc", "copy", "start", "left", "n", "text", "mask"]
@@ -179,13 +188,12 @@ def _fetched(min_bytes: int, buckets: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, passages = [], {}
-            for i in range(len(batch)):
-                doc, copy, text, wanted = (batch.column(c)[i].as_py() for c in ("doc", "copy", "text", "wanted"))
-                text = text.encode()
-                for w in wanted:
-                    start, n = w["start"], w["n"]
-                    if w["state"] == COMPARE:
-                        rows.append(((w["anchor"] >> 32) % buckets, doc, copy, start, w["left"], n, text[start : start + n + min_bytes - 1], 0))
+            docs, copies = (batch.column(c).to_pylist() for c in ("doc", "copy"))
+            for i, wanted in enumerate(_parts(batch.column("wanted"))):
+                doc, copy, text = docs[i], copies[i], batch.column("text")[i].as_py()
+                for start, left, n, anchor, state in zip(*(c.tolist() for c in wanted)):
+                    if state == COMPARE:
+                        rows.append(((anchor >> 32) % buckets, doc, copy, start, left, n, text[start : start + n + min_bytes - 1], 0))
                         continue
                     for at in range(start, start + n):
                         passages.setdefault(text[at : at + min_bytes], []).append((doc, copy, at))
@@ -241,12 +249,11 @@ def _cut(min_bytes: int):
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, spans in zip(texts, found):
-            text, spans = (text.as_py() or "").encode(), spans.as_py()
-            if not spans:
+        for text, (start, mask, n) in zip(texts.cast(pa.binary()), _parts(found)):
+            text = text.as_py() or b""
+            if not len(start):
                 out.append((text, 0, 0))
                 continue
-            start, n, mask = (np.array([s[c] for s in spans], np.int64) for c in ("start", "n", "mask"))
             bits = np.arange(int(n.max()))
             hit = (bits < n[:, None]) & (mask[:, None] >> bits & 1 == 1)
             gone = np.unique((start[:, None] + bits)[hit])
@@ -279,7 +286,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     again = stored(named.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc", F.lit(True).alias("again")), "repeated_ids")
     # Rows of one id differ by their text, whose hash keeps them apart.
     copy = lambda text: F.when(F.col("again"), F.xxhash64(text)).otherwise(0).cast("long").alias("copy")
-    texts = named.join(again, "doc", "left").select("doc", copy("text"), "text")
+    texts = named.join(again, "doc", "left").select("doc", copy("text"), F.col("text").cast("binary").alias("text"))
     size = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(8, -(-size // BYTES_PER_BUCKET))
 
@@ -287,7 +294,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         waiting, n = [], 0
         for batch in batches:
             for i in range(len(batch)):
-                text = batch.column("text")[i].as_py().encode()
+                text = batch.column("text")[i].as_py()
                 for found in _segments(text, min_bytes):
                     found["doc"], found["copy"] = batch.column("doc")[i].as_py(), batch.column("copy")[i].as_py()
                     waiting.append(found)
