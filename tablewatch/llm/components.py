@@ -45,10 +45,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     return out
 
 
-def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def local_roots(n: int, a: np.ndarray, b: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
     """The smallest connected position of each of ``n`` positions under the
-    links a[i] - b[i], within one task."""
-    root = np.arange(n)
+    links a[i] - b[i], within one task, and those that gave ``known``."""
+    root = np.arange(n) if known is None else known
     while True:
         x, y = root[a], root[b]
         apart = x != y

@@ -108,13 +108,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     and digest of its payload, and which page it repeats, if any."""
     path = run_folder(spark, "web_archive")
     web_archive.write_archive(read_table(spark, folder, "pages"), path, dt.datetime(2024, 1, 31, 6))
-    return web_archive.read_archive(spark, path).select(
-        "page_id",
-        F.length("payload").cast("long").alias("payload_bytes"),
-        web_archive.base32_sha1(F.col("payload")).alias("payload_digest"),
-        "record_type",
-        "refers_to",
-    )
+    return web_archive.archive_index(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

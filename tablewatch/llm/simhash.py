@@ -71,11 +71,11 @@ def _ball(bits: int, flips: int) -> np.ndarray:
     return np.array([sum(1 << i for i in c) for c in chosen], np.uint64)
 
 
-def _links_in(prints: np.ndarray, flips: np.ndarray, bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of fingerprints that share a variant, each linked to one
-    other of that variant. ``flips`` are the leading bits already flipped;
-    the lowest ``bits`` bits are still free."""
-    links, todo = [], [(np.arange(len(prints)), flips, bits)]
+def _roots_in(prints: np.ndarray, flips: np.ndarray, bits: int, max_distance: int) -> np.ndarray:
+    """The smallest position that each fingerprint reaches over others that
+    share a variant and are near. ``flips`` are the leading bits already
+    flipped; the lowest ``bits`` bits are still free."""
+    radius, root, todo = max_distance // 2, np.arange(len(prints)), [(np.arange(len(prints)), flips, bits)]
     while todo:
         rows, done, free = todo.pop()
         left = radius - np.bitwise_count(done).astype(np.int64)
@@ -96,17 +96,16 @@ def _links_in(prints: np.ndarray, flips: np.ndarray, bits: int, radius: int) ->
         order = np.argsort(variants)
         variants, owners = variants[order], owners[order]
         same = np.flatnonzero(variants[1:] == variants[:-1])
-        links.append(np.unique(owners[same].astype(np.uint64) << np.uint64(32) | owners[same + 1].astype(np.uint64)))
-    pairs = np.unique(np.concatenate(links)) if links else np.empty(0, np.uint64)
-    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        a, b = owners[same], owners[same + 1]
+        near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
+        root = local_roots(len(prints), a[near], b[near], root)
+    return root
 
 
 def _linked_buckets(buckets: DataFrame, bits: int, max_distance: int) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         prints = rows["fingerprint"].to_numpy().view(np.uint64)
-        a, b = _links_in(prints, rows["flips"].to_numpy().view(np.uint64), bits, max_distance // 2)
-        near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
-        root = local_roots(len(prints), a[near], b[near])
+        root = _roots_in(prints, rows["flips"].to_numpy().view(np.uint64), bits, max_distance)
         tied = root != np.arange(len(root))
         return pa.table({"a": prints[tied].view(np.int64), "b": prints[root[tied]].view(np.int64)})
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import posixpath
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from tablewatch.sources.tables import stored
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Unpacked payloads that a task hands back together.
+BLOCK_BYTES = 1 << 24
 RECORDS = "header string, payload_sha256 binary"
 PAYLOADS = "payload_sha256 binary, packed binary"
 
@@ -35,13 +39,34 @@ def _packed(payload: str) -> Column:
 
 def _unpacked(packed: str) -> Column:
     @F.arrow_udf("binary")
-    def unpack(payloads: pa.Array) -> pa.Array:
-        decompress = zstandard.ZstdDecompressor().decompress
-        return pa.array([x and decompress(x) for x in payloads.to_pylist()], pa.binary())
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decompress, block, size = zstandard.ZstdDecompressor().decompress, [], 0
+        for payload in (x for batch in batches for x in batch):
+            block.append(decompress(payload.as_py()))
+            size += len(block[-1])
+            if size >= BLOCK_BYTES:
+                yield pa.array(block, pa.binary())
+                block, size = [], 0
+        yield pa.array(block, pa.binary())
 
     return unpack(F.col(packed))
 
 
+def _facts_of(packed: str) -> Column:
+    """Size, SHA-256 and SHA-1 of packed payloads, unpacked one at a time."""
+
+    @F.arrow_udf("size long, sha256 binary, sha1 string")
+    def facts(payloads: pa.Array) -> pa.Array:
+        decompress, found = zstandard.ZstdDecompressor().decompress, []
+        for payload in payloads:
+            data = decompress(payload.as_py())
+            found.append((len(data), hashlib.sha256(data).digest(), base64.b32encode(hashlib.sha1(data).digest()).decode()))
+        size, sha256, sha1 = zip(*found) if found else ([], [], [])
+        return pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(sha256, pa.binary()), pa.array(sha1, pa.string())], names=["size", "sha256", "sha1"])
+
+    return facts(F.col(packed))
+
+
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of a binary column as web archives write it."""
 
@@ -95,21 +120,53 @@ def write_archive(
     packed.write.option("compression", "none").parquet(posixpath.join(path, "payloads"))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """(page_id, record_type, refers_to, header, payload) for every record.
-    A revisit has the payload that it refers to. A payload that doesn't match
-    its digest, or is missing, fails the read."""
-    records = spark.read.schema(RECORDS).parquet(posixpath.join(path, "records"))
-    payloads = spark.read.schema(PAYLOADS).parquet(posixpath.join(path, "payloads"))
-    whole = F.unhex(F.sha2("payload", 256)) == F.col("payload_sha256")
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, record_type, refers_to, header, payload_sha256)."""
     page = lambda name: F.nullif(F.regexp_extract("header", rf"\r\n{name}: <urn:page:(-?\d+)>\r\n", 1), F.lit("")).cast("long")
-    joined = records.join(payloads, "payload_sha256", "left").withColumn("payload", _unpacked("packed"))
-    return joined.select(
+    return spark.read.schema(RECORDS).parquet(posixpath.join(path, "records")).select(
         page("WARC-Record-ID").alias("page_id"),
         F.regexp_extract("header", r"\r\nWARC-Type: (\w+)\r\n", 1).alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
         "header",
-        F.when(whole, F.col("payload")).otherwise(F.raise_error(F.lit("a payload of the archive is damaged or missing"))).alias("payload"),
+        "payload_sha256",
+    )
+
+
+def _sound(whole: Column, value: Column) -> Column:
+    return F.when(whole, value).otherwise(F.raise_error(F.lit("a payload of the archive is damaged or missing")))
+
+
+def archive_index(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, record_type, refers_to, header, payload_bytes,
+    payload_digest) for every record: the size and base32 SHA-1 of its payload,
+    for a revisit of the one that it refers to.
+
+    Every stored payload is unpacked, verified and digested once, and only the
+    figures are joined to the records, however many share it. A payload that
+    doesn't match its digest, or is missing, fails the read.
+    """
+    stored_once = spark.read.schema(PAYLOADS).parquet(posixpath.join(path, "payloads"))
+    facts = stored_once.select("payload_sha256", _facts_of("packed").alias("facts"))
+    joined = _records(spark, path).join(facts, "payload_sha256", "left")
+    whole = F.col("facts.sha256") == F.col("payload_sha256")
+    return joined.select(
+        "page_id", "record_type", "refers_to", "header",
+        _sound(whole, F.col("facts.size")).alias("payload_bytes"), F.col("facts.sha1").alias("payload_digest"),
+    )
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, record_type, refers_to, header, payload) for every record.
+    A revisit has the payload that it refers to. A payload that doesn't match
+    its digest, or is missing, fails the read. ``archive_index`` gives sizes
+    and digests without a copy of the payload for each record."""
+    payloads = spark.read.schema(PAYLOADS).parquet(posixpath.join(path, "payloads"))
+    # Unpacked before the join: once each, and as a join's output one by one.
+    payloads = payloads.select("payload_sha256", _unpacked("packed").alias("payload"))
+    whole = F.unhex(F.sha2("payload", 256)) == F.col("payload_sha256")
+    payloads = payloads.select("payload_sha256", _sound(whole, F.col("payload")).alias("payload"))
+    return _records(spark, path).join(payloads, "payload_sha256", "left").select(
+        "page_id", "record_type", "refers_to", "header", _sound(F.col("payload").isNotNull(), F.col("payload")).alias("payload")
     )
 
 
