@@ -192,57 +192,60 @@ def build_context(
     )
 
 
-# How to grade a failure, by what this engine does with the rows it concerns.
-SEVERITY_GUIDE = [
-    "info - the share of bad rows is what this feed always has; nobody needs to act today",
-    "warning - staging drops the bad rows, so the daily mart is thinner than it should be",
-    "critical - bad rows reach the daily mart, or a whole day is missing from it",
-]
-REPLY_FIELDS = [
-    ("severity", "critical, warning or info, by the guide below"),
-    ("root_cause", "text: what went wrong, and where it entered"),
-    ("suggested_fix", "text: the first change to try"),
-    ("confidence", "high if the samples prove the cause, medium if they fit it, else low"),
-    ("needs_human_review", "true if the fix could lose data, else false"),
-]
-REPLY_SCHEMA_TEXT = "\n".join(f"  {name}: {meaning}" for name, meaning in REPLY_FIELDS)
+# What an answer may say, and how to grade a failure: by what this engine does
+# with the rows it concerns.
+ANSWER = """\
+Answer with a single JSON object:
+* severity - one of
+    info: the feed always has about this share of such rows, nobody needs to act today
+    warning: staging drops these rows, so the daily mart is thinner than it should be
+    critical: these rows reach the daily mart, or a whole day is missing from it
+* root_cause - text: what went wrong, and where it entered
+* suggested_fix - text: the first change to try
+* confidence - high if the rows below prove the cause, medium if they fit it, else low
+* needs_human_review - true if the fix could lose data, else false"""
+
+
+def _compared_with_before(rate: Column, trend: Column) -> Column:
+    """How today's rate stands against the mean of the days before."""
+    total = F.aggregate(trend, F.lit(0.0), lambda sum_, day: sum_ + F.coalesce(day["avg_failure_rate"], F.lit(0.0)))
+    times = F.try_divide(rate, F.try_divide(total, F.size(trend).cast("double")))
+    return (
+        F.when(times > 1.5, F.concat(fixed_decimals(times, 1), F.lit(" times the mean of these days: it is getting worse.")))
+        .when(times < 0.67, F.lit("Well below the mean of these days: it is getting better."))
+        .otherwise(F.lit("About the mean of these days: a lasting fault."))
+    )
 
 
 def render_report(context: DataFrame) -> DataFrame:
-    """The diagnosis request text of each failure context: a header, the
-    trend lines (4 places) or a no-history line, the samples or a none line,
-    the model text, the reply schema and the severity guide."""
-    trend_lines = F.array_join(
-        F.transform("recent_trend_7d", lambda p: F.format_string("  %s: %s", p["date"], fixed_decimals(p["avg_failure_rate"], 4))),
-        "\n",
+    """The diagnosis request text of each failure context.
+
+    It opens with what is asked and how to answer, severity guide included.
+    Then comes the evidence: the failure in one sentence, its days before and
+    whether it is getting worse, the rows that fail, and the SQL that most
+    likely made the column.
+    """
+    kind = F.when(F.col("check_type") == "contract", "allows no bad row").otherwise("allows a share of bad rows")
+    failure = F.format_string(
+        "%s of `%s` break the check `%s`, which %s. Found by run %s at %s.",
+        "failure_rate_pct", "column_name", "check_name", kind, "run_id", "run_timestamp",
     )
-    trend = F.when(
-        F.col("trend_available"), F.concat(F.lit("Recent daily failure rate (same column and check):\n"), trend_lines)
-    ).otherwise(F.lit("Recent daily failure rate: no history yet."))
-    samples = F.when(
-        F.size("sample_bad_rows") > 0,
-        F.concat(
-            F.format_string("Offending rows (%d shown):\n", F.col("sample_bad_rows_count")),
-            F.array_join("sample_bad_rows", "\n"),
-        ),
-    ).otherwise(F.lit("Offending rows: none available."))
-    header = F.concat_ws(
-        "\n",
-        F.lit("DATA QUALITY FAILURE"),
-        F.concat(F.lit("Run: "), F.col("run_id")),
-        F.concat(F.lit("Time: "), F.col("run_timestamp")),
-        F.concat(F.lit("Check: "), F.col("check_name")),
-        F.concat(F.lit("Check type: "), F.col("check_type")),
-        F.concat(F.lit("Column: "), F.col("column_name")),
-        F.concat(F.lit("Failure rate: "), F.col("failure_rate_pct"), F.lit(" ("), fixed_decimals(F.col("failure_rate"), 6), F.lit(")")),
+    day = lambda p: F.concat(F.lit("* "), p["date"], F.lit(" "), fixed_decimals(p["avg_failure_rate"], 4))
+    before = F.when(
+        F.col("trend_available"),
+        F.concat_ws("\n", F.transform("recent_trend_7d", day), _compared_with_before(F.col("failure_rate"), F.col("recent_trend_7d"))),
+    ).otherwise("This column has not failed this check in the last week.")
+    rows = F.when(F.size("sample_bad_rows") > 0, F.array_join("sample_bad_rows", "\n")).otherwise(
+        "None: the check concerns the table as a whole, or only counts were kept."
     )
+    part = lambda title, body: F.concat(F.lit(f"## {title}\n"), body)
     text = F.concat_ws(
         "\n\n",
-        header,
-        trend,
-        samples,
-        F.concat(F.lit("Most likely model:\n"), F.col("model_sql")),
-        F.concat(F.lit("Reply with one JSON object only, of these fields:\n"), F.lit(REPLY_SCHEMA_TEXT)),
-        F.concat(F.lit("Severity guide:\n"), F.lit("\n".join("  " + g for g in SEVERITY_GUIDE))),
+        F.format_string("Why does `%s` fail, and what should be changed first?", "column_name"),
+        F.lit(ANSWER),
+        part("The failure", failure),
+        part("The days before", before),
+        part("Rows that fail", rows),
+        part("Where the column comes from", F.concat(F.lit("```sql\n"), F.col("model_sql"), F.lit("\n```"))),
     )
     return context.select("run_id", "check_name", "check_type", "column_name", "failure_rate", text.alias("report_text"))

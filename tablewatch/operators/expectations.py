@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablewatch.functions import is_missing, json_options, round_to
-from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
+from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted, value_typed
 from tablewatch.sources.tables import checkpointed
 
 NOT_NULL = "expect_column_values_to_not_be_null"
@@ -585,41 +585,37 @@ def expect_unique_proportion(
     )
 
 
-def approx_unique_proportions(target: Target, relative_error: float = 0.01) -> DataFrame:
+def distinct_sketches(target: Target, precision: int = 14) -> DataFrame:
+    """One row: the target's ``rows`` and per column a sketch of its distinct
+    non-missing values, all from one aggregation. Store it for each load; see
+    :func:`merged_sketches`. ``precision`` 14 errs by about 1%."""
+    rows = target.rows()
+    value = lambda c: F.when(~is_missing(rows, c), F.xxhash64(value_typed(rows, c)))
+    return rows.agg(F.count(F.lit(1)).alias("rows"), *[F.hll_sketch_agg(value(c), precision).alias(f"sketch_{c}") for c in rows.columns])
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """The sketches of several loads as one, without reading their rows again."""
+    return sketches.agg(F.sum("rows").alias("rows"), *[F.hll_union_agg(c).alias(c) for c in sketches.columns if c != "rows"])
+
+
+def approx_unique_proportions(target: Target) -> DataFrame:
     """Approximate distinct non-missing values of every column, and their
-    share of the rows.
+    share of the rows."""
+    return sketched_proportions(distinct_sketches(target))
 
-    Each row is unfolded into one (column, 64-bit value hash) pair per
-    present value, plus one row marker, and a HyperLogLog++ sketch is built
-    per column: a sketch-sized buffer per column group, merged map-side,
-    instead of one buffer holding every column's sketch at once. The few
-    per-column results are then folded into rows with the row count.
-    """
-    rows = target.rows()
-    names = rows.columns
-    pairs = F.array(
-        F.struct(F.lit(-1).alias("i"), F.lit(0).cast("bigint").alias("h")),
-        *[
-            F.when(~is_missing(rows, c), F.struct(F.lit(i).alias("i"), F.xxhash64(F.col(c)).alias("h")))
-            for i, c in enumerate(names)
-        ],
-    )
-    unfolded = rows.select(F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("_p"))
-    sketches = unfolded.groupBy(F.col("_p.i").alias("i")).agg(
-        F.approx_count_distinct(F.col("_p.h"), relative_error).alias("d"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    folded = sketches.agg(F.map_from_entries(F.collect_list(F.struct("i", "d"))).alias("_d"),
-                          F.max(F.when(F.col("i") == -1, F.col("n"))).alias("_rows"))
-    rows_total = F.coalesce(F.col("_rows"), F.lit(0))
-    structs = [
+
+def sketched_proportions(sketches: DataFrame) -> DataFrame:
+    """Distinct values and their share per column, from one row of sketches."""
+    found = lambda c: F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("bigint")
+    columns = [
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.coalesce(F.element_at(F.col("_d"), F.lit(i)), F.lit(0)).cast("bigint").alias("approx_distinct"),
-            rows_total.cast("bigint").alias("row_count"),
-            (F.coalesce(F.element_at(F.col("_d"), F.lit(i)), F.lit(0)).cast("double")
-             / F.greatest(rows_total, F.lit(1)).cast("double")).alias("observed_value"),
+            F.lit(c.removeprefix("sketch_")).alias("column_name"),
+            found(c).alias("approx_distinct"),
+            F.col("rows").alias("row_count"),
+            (found(c).cast("double") / F.greatest("rows", F.lit(1)).cast("double")).alias("observed_value"),
         )
-        for i, c in enumerate(names)
+        for c in sketches.columns
+        if c != "rows"
     ]
-    return folded.select(F.inline(F.array(*structs)))
+    return sketches.select(F.inline(F.array(*columns)))

@@ -320,30 +320,25 @@ def redelivered_records(
     an earlier load (same key, earlier load time), the rows that repeat
     another row of the same run exactly, and the share of re-delivered rows.
 
-    One window per record key finds its first load time (a key repeats a few
-    times at most, so no window group is large); exact repeats within a run
-    are counted with a grouping on the whole row, combined map-side. Both
-    inflate the daily mart, which keeps every row.
+    Rows that share record and run are copies. So rows are first counted per
+    record and load, which is combined map-side and moves no other column;
+    a record then has one line per load, and its first load time is found
+    among those. Both kinds inflate the daily mart, which keeps every row.
     """
-    first = F.min(F.col(loaded_at)).over(Window.partitionBy(record_key))
-    marked = raw.withColumn("_redelivered", F.col(loaded_at) > first)
-    per_run = marked.groupBy(run).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_redelivered")).alias("redelivered_rows"),
+    loads = raw.groupBy(record_key, run, loaded_at).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(loaded_at).over(Window.partitionBy(record_key))
+    per_run = loads.withColumn("again", F.col(loaded_at) > first).groupBy(run).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("again"), F.col("n")).otherwise(0)).alias("redelivered_rows"),
+        F.sum(F.col("n") - 1).alias("exact_copy_rows"),
         F.max(loaded_at).alias("loaded_at"),
     )
-    copies = (
-        raw.groupBy(*raw.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(run)
-        .agg(F.sum(F.col("_n") - F.lit(1)).alias("exact_copy_rows"))
-    )
-    return per_run.join(copies, run, "left").select(
+    return per_run.select(
         F.col(run).alias("run_id"),
         "loaded_at",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("redelivered_rows").cast("bigint").alias("redelivered_rows"),
-        F.coalesce(F.col("exact_copy_rows"), F.lit(0)).cast("bigint").alias("exact_copy_rows"),
+        F.col("exact_copy_rows").cast("bigint").alias("exact_copy_rows"),
         round_to(F.col("redelivered_rows") / F.col("rows"), 6).alias("redelivered_share"),
     )
 

@@ -168,3 +168,11 @@ def test_approximate_distinct_within_five_percent(spark):
     out = {r.column_name: r.approx_distinct for r in E.approx_unique_proportions(Target("t", df, None, [])).collect()}
     assert abs(out["a"] - 12345) / 12345 <= 0.05
     assert abs(out["b"] - 20000) / 20000 <= 0.05
+
+
+def test_sketches_of_two_loads_merge_without_a_rescan(spark):
+    loads = [spark.range(a, b).select(F.col("id"), (F.col("id") % 7).cast("double").alias("day")) for a, b in ((0, 20_000), (15_000, 40_000))]
+    sketches = [E.distinct_sketches(Target("t", load, None, [])) for load in loads]
+    found = {r.column_name: r for r in E.sketched_proportions(E.merged_sketches(sketches[0].union(sketches[1]))).collect()}
+    assert abs(found["id"].approx_distinct / 40_000 - 1) < 0.05 and found["day"].approx_distinct == 7
+    assert found["id"].row_count == 45_000

@@ -108,11 +108,14 @@ def test_alert_payloads_have_eight_blocks(spark, odd):
 
 
 def test_reports_render_every_section(spark, sf001):
+    context = {(r.check_name, r.column_name): r for r in jobs.build_context(spark, sf001).collect()}
     for r in jobs.render_report(spark, sf001).collect():
-        text = r.report_text
-        for section in ("DATA QUALITY FAILURE", "Recent daily failure rate", "Offending rows", "Most likely model",
-                        "Reply with one JSON object only", "Severity guide"):
-            assert section in text
+        found = context[r.check_name, r.column_name]
+        assert f"Why does `{r.column_name}` fail" in r.report_text and "critical:" in r.report_text
+        assert found.failure_rate_pct in r.report_text and found.model_sql in r.report_text
+        assert all(sample in r.report_text for sample in found.sample_bad_rows)
+        assert all(f"* {p.date} {p.avg_failure_rate:.4f}" in r.report_text for p in found.recent_trend_7d)
+        assert ("has not failed this check" in r.report_text) == (not found.trend_available)
 
 
 def test_quality_run_adds_only_new_incidents(spark, sf001):
