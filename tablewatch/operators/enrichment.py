@@ -8,19 +8,22 @@ over failures on the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch import presets
 from tablewatch.functions import fixed_decimals, iso_utc_text, round_to, wall_clock
+from tablewatch.sources.tables import checkpointed
 
 TREND_TYPE = "array<struct<date:string,avg_failure_rate:double>>"
 MODEL_NOT_FOUND = "Model SQL not found."
-# Column names are matched against model text in chunks of this many
-# expressions per pass, so any number of names is handled exactly.
-PATTERN_CHUNK = 500
-MAX_PATTERNS = 1_000_000
+# Column names that one automaton looks for. More names make more blocks, and
+# every model text is read once per block.
+NAMES_PER_BLOCK = 100_000
 
 
 def failure_trend_7d(incidents: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
@@ -57,32 +60,50 @@ def attach_trend(failures: DataFrame, trend: DataFrame) -> DataFrame:
     ).select("column_name", "check_name", "recent_trend_7d", (F.size("recent_trend_7d") > 0).alias("trend_available"))
 
 
-def _occurrence_scores(names: list[str], models: DataFrame) -> DataFrame:
+def _occurrences(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Per text the positions of the names in it, with how often each occurs
+    without overlapping itself. One automaton finds all names of a block in a
+    single pass over a text."""
+    known, automaton = None, None
+    for text_part, names_part in texts:
+        found = []
+        for text, names in zip(text_part, names_part):
+            names = names.as_py()
+            if names != known:
+                known, automaton, places = names, ahocorasick.Automaton(), {}
+                for place, name in enumerate(names):
+                    places.setdefault(name, []).append(place)
+                for name, same in places.items():
+                    automaton.add_word(name, (len(name), same))
+                automaton.make_automaton()
+            counts: dict[int, int] = {}
+            ends: dict[int, int] = {}
+            for last, (size, same) in automaton.iter(text.as_py()):
+                if last - size >= ends.get(same[0], -1):
+                    ends[same[0]] = last
+                    for place in same:
+                        counts[place] = counts.get(place, 0) + 1
+            found.append([{"place": place, "n": n} for place, n in counts.items()])
+        yield pa.array(found, pa.list_(pa.struct([("place", pa.int32()), ("n", pa.int64())])))
+
+
+def _occurrence_scores(names: DataFrame, models: DataFrame) -> DataFrame:
     """(column_name, model_name, occurrences) for every pair with at least one
     non-overlapping, case-insensitive occurrence of the name in the model's
     text. Zero pairs are never emitted."""
-    text = F.lower(F.col("definition"))
-    parts = []
-    for i in range(0, len(names), PATTERN_CHUNK):
-        chunk = names[i : i + PATTERN_CHUNK]
-        scores = F.array(
-            *[
-                F.struct(
-                    F.lit(n).alias("column_name"),
-                    F.regexp_count(text, F.lit("\\Q" + n.lower().replace("\\E", "\\E\\\\E\\Q") + "\\E")).cast("bigint").alias("occurrences"),
-                )
-                for n in chunk
-            ]
-        )
-        parts.append(
-            models.select("model_name", F.explode(F.filter(scores, lambda s: s["occurrences"] > 0)).alias("_s")).select(
-                "_s.column_name", "model_name", "_s.occurrences"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = names.filter(F.length("column_name") > 0)
+    blocks = max(1, -(-names.count() // NAMES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("column_name"), F.lit(blocks)).alias("block")
+    lists = names.groupBy(block).agg(F.array_sort(F.collect_list("column_name")).alias("names"))
+    texts = models.where(F.col("definition").isNotNull()).select(
+        "model_name", F.lower("definition").alias("text"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
+    )
+    count = F.arrow_udf(_occurrences, "array<struct<place:int,n:bigint>>")
+    found = texts.join(lists, "block").select(
+        "model_name", "names", count(F.col("text"), F.transform("names", F.lower)).alias("found")
+    )
+    found = found.select("model_name", "names", F.explode("found").alias("hit"))
+    return found.select(F.col("names")[F.col("hit.place")].alias("column_name"), "model_name", F.col("hit.n").alias("occurrences"))
 
 
 def attribute_model(columns: DataFrame, models: DataFrame, default_model: str = presets.STAGED_MODEL) -> DataFrame:
@@ -91,17 +112,11 @@ def attribute_model(columns: DataFrame, models: DataFrame, default_model: str =
     mentions it, ``default_model`` with 0 occurrences. ``model_sql`` is the
     chosen model's text, or a not-found note when that model is absent.
 
-    The names are collected once (bounded by the width of the checked
-    tables) and compiled into substring counts over the model texts.
+    The names stay data: they meet the texts in blocks, and any number of them
+    is handled exactly. An empty name occurs nowhere.
     """
-    names_df = columns.filter(F.col("column_name").isNotNull()).select("column_name").distinct()
-    names = [r.column_name for r in names_df.limit(MAX_PATTERNS + 1).collect()]
-    if len(names) > MAX_PATTERNS:
-        raise ValueError("too many distinct column names to attribute")
-    spark = columns.sparkSession
-    if not names:
-        return spark.createDataFrame([], "column_name string, model_name string, occurrences bigint, model_sql string")
-    scores = _occurrence_scores(sorted(names), models)
+    names_df = checkpointed(columns.filter(F.col("column_name").isNotNull()).select("column_name").distinct())
+    scores = _occurrence_scores(names_df, models)
     w = Window.partitionBy("column_name").orderBy(F.col("occurrences").desc(), F.col("model_name").asc())
     best = scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
     chosen = names_df.join(best, "column_name", "left").select(

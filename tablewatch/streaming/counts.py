@@ -1,11 +1,13 @@
 """Running counts over arriving files, with Structured Streaming.
 
-Each micro-batch writes its output once into ``<sink>/epoch=<n>_<attempt>``.
-A batch replayed after a failure first looks for a complete attempt of its
-epoch and writes nothing if one exists, so every epoch counts exactly once;
-an attempt that died part-way has no ``_SUCCESS`` marker and is never read.
-Progress and state live in the checkpoint folder: a restarted query resumes
-from the last committed batch, so no file is counted twice or skipped.
+Each micro-batch writes the counts so far into ``<sink>/epoch=<n>/<attempt>``.
+A batch replayed after a failure first looks for a complete attempt in its own
+epoch's folder and writes nothing if there is one, so every epoch counts
+exactly once; an attempt that died part-way has no ``_SUCCESS`` marker and is
+never read. A batch looks at no more than its own and the previous epoch, so
+the thousandth costs what the first did. Progress and state live in the
+checkpoint folder: a restarted query resumes from the last committed batch, so
+no file is counted twice or skipped.
 
 Watermarks are not needed: the keys are calendar dates and the aggregates
 stay one row per (date[, label]), so state does not grow with the rows.
@@ -24,28 +26,25 @@ from tablewatch.sources.incidents import parse_log_lines
 from tablewatch.sources.versions import _fs
 
 
-def complete_epochs(spark: SparkSession, sink: str) -> dict[int, str]:
-    """Epoch number -> path of its first complete attempt."""
-    fs, p, jvm = _fs(spark, sink)
-    found: dict[int, str] = {}
+def _epoch_path(sink: str, epoch_id: int) -> str:
+    return posixpath.join(sink, f"epoch={epoch_id:012d}")
+
+
+def complete_attempt(spark: SparkSession, sink: str, epoch_id: int) -> str | None:
+    """The first complete attempt at an epoch, if there is one."""
+    folder = _epoch_path(sink, epoch_id)
+    fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
-        return found
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("epoch=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        epoch = int(name[len("epoch="):].split("_")[0])
-        path = posixpath.join(sink, name)
-        if epoch not in found or path < found[epoch]:
-            found[epoch] = path
-    return found
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(p))
+    done = (n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, n, "_SUCCESS"))))
+    return next((posixpath.join(folder, n) for n in done), None)
 
 
 def write_epoch_once(batch: DataFrame, sink: str, epoch_id: int) -> None:
     """Write one micro-batch's output unless a complete attempt exists."""
-    if epoch_id in complete_epochs(batch.sparkSession, sink):
-        return
-    batch.write.mode("error").parquet(posixpath.join(sink, f"epoch={epoch_id:012d}_{uuid.uuid4().hex[:12]}"))
+    if complete_attempt(batch.sparkSession, sink, epoch_id) is None:
+        batch.write.mode("error").parquet(posixpath.join(_epoch_path(sink, epoch_id), uuid.uuid4().hex))
 
 
 def _epoch_writer(sink: str):
@@ -57,10 +56,12 @@ def _epoch_writer(sink: str):
 
 def latest_epoch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """The newest complete epoch written by a counting stream."""
-    epochs = complete_epochs(spark, sink)
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(epochs[max(epochs)])
+    fs, p, _ = _fs(spark, sink)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    for epoch in sorted((int(n.removeprefix("epoch=")) for n in names if n.startswith("epoch=")), reverse=True):
+        if path := complete_attempt(spark, sink, epoch):
+            return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 RAW_COUNTS_SCHEMA = "trip_date date, raw_total bigint, null_fare_count bigint, null_distance_count bigint"
@@ -139,6 +140,11 @@ def incident_feed_query(
             partial = good.groupBy(F.to_date("created_at").alias("incident_date"), "severity").agg(
                 F.count(F.lit(1)).alias("incident_count")
             )
+            if epoch_id:
+                before = complete_attempt(batch.sparkSession, sink, epoch_id - 1)
+                if before is None:
+                    raise FileNotFoundError(f"no counts of epoch {epoch_id - 1} in {sink}")
+                partial = _summed(partial.unionByName(batch.sparkSession.read.schema(FEED_SCHEMA).parquet(before)))
             write_epoch_once(partial, sink, epoch_id)
         finally:
             batch.unpersist()
@@ -148,17 +154,11 @@ def incident_feed_query(
 
 
 def incident_feed(spark: SparkSession, log_dir: str, sink: str, quarantine: str, checkpoint: str, glob: str = "*.parquet") -> DataFrame:
-    """Process every arrived log file and return the counts so far: the sum
-    of each epoch's per-batch counts (a few rows per epoch)."""
+    """Process every arrived log file and return the counts so far."""
     q = incident_feed_query(spark, log_dir, sink, quarantine, checkpoint, glob)
     q.awaitTermination()
-    return feed_counts(spark, sink)
+    return latest_epoch(spark, sink, FEED_SCHEMA)
 
 
-def feed_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Sum of the per-batch counts of every complete epoch."""
-    epochs = complete_epochs(spark, sink)
-    if not epochs:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    parts = spark.read.schema(FEED_SCHEMA).parquet(*epochs.values())
-    return parts.groupBy("incident_date", "severity").agg(F.sum("incident_count").cast("bigint").alias("incident_count"))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("incident_date", "severity").agg(F.sum("incident_count").cast("bigint").alias("incident_count"))

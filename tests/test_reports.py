@@ -6,6 +6,7 @@ The incidents below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,19 @@ def test_sanitize_cuts_strings_not_numbers(spark):
     assert got["c"].sample_count == 10
     assert got["c"].sample_bad_rows[0] == '{"s":"' + "é" * 120 + '","n":1.5,"b":true,"z":null}'
     assert got["d"].sample_bad_rows == [] and got["d"].sample_count == 0
+
+
+def test_attribution_counts_like_plain_search(spark, monkeypatch):
+    pick = random.Random(2)
+    names = sorted({"".join(pick.choices("aAb_\\E", k=pick.randint(1, 4))) for _ in range(60)})
+    texts = {f"m{i}": "".join(pick.choices("aAbB_\\eE ", k=pick.randint(0, 200))) for i in range(9)}
+    columns = spark.createDataFrame([(n,) for n in names] + [(None,), ("",)], "column_name string")
+    models = spark.createDataFrame([*texts.items(), ("none", None)], "model_name string, definition string")
+    for size in (EN.NAMES_PER_BLOCK, 7):
+        monkeypatch.setattr(EN, "NAMES_PER_BLOCK", size)
+        found = {r.column_name: (r.model_name, r.occurrences) for r in EN.attribute_model(columns, models).collect()}
+        for n in names:
+            best = max(texts, key=lambda m: (texts[m].lower().count(n.lower()), -int(m[1:])))
+            n_best = texts[best].lower().count(n.lower())
+            assert found[n] == ((best, n_best) if n_best else ("stg_trips", 0))
+        assert found[""] == ("stg_trips", 0) and len(found) == len(names) + 1
