@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions import is_json_object, iso_utc_text, round_to, utc_from_iso
@@ -121,11 +121,21 @@ def parse_log_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
         F.lit("malformed")
     )
     parsed = F.from_json(line, LOG_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"})
-    return lines.select("*", kind.alias("kind"), parsed.alias("_j")).select(
+    # Text fields also take other values as their JSON text; only text counts.
+    kinds = F.from_json(line, "map<string,variant>", {"allowNonNumericNumbers": "true"})
+    text = [c.split()[0] for c in LOG_SCHEMA.split(", ") if c.endswith(" string")]
+
+    def field(name: str) -> Column:
+        value = F.col(f"_j.{name}")
+        if name not in text:
+            return value
+        return F.when(F.col("_k").isNull() | (F.schema_of_variant(F.col("_k")[name]) == "STRING"), value)
+
+    return lines.select("*", kind.alias("kind"), parsed.alias("_j"), kinds.alias("_k")).select(
         *lines.columns,
         "kind",
-        *[F.col(f"_j.{f}").alias(f) for f in JSON_FIELDS if f != "created_at"],
-        utc_from_iso(F.col("_j.created_at")).alias("created_at"),
+        *[field(f).alias(f) for f in JSON_FIELDS if f != "created_at"],
+        utc_from_iso(field("created_at")).alias("created_at"),
     )
 
 

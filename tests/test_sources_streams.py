@@ -172,3 +172,15 @@ def test_command_line_lists_every_job():
 
     names = job_names()
     assert "quality_run" in names and "daily_mart" in names and len(names) == len(set(names)) >= 60
+
+
+def test_log_fields_of_the_wrong_type_are_null(spark):
+    # Made-up lines.
+    lines = [
+        '{"incident_id": "a", "check_name": 5, "column_name": {"x": 1}, "failure_rate": NaN, "severity": "info"}',
+        '{"incident_id": true, "check_name": "5", "root_cause": null, "failure_rate": "0.5", "created_at": 7}',
+    ]
+    log = spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id long, log_file string, line string")
+    first, second = INC.load_incidents_json(log)[0].orderBy("line_id").collect()
+    assert (first.incident_id, first.check_name, first.column_name, first.severity) == ("a", None, None, "info")
+    assert (second.incident_id, second.check_name, second.failure_rate, second.created_at) == (None, "5", None, None)
