@@ -72,6 +72,31 @@ def stage_trips(raw: DataFrame, now: dt.datetime) -> DataFrame:
     return raw.transform(lambda d: cast_and_rename(d, now)).transform(require_not_null).transform(sanity_filter)
 
 
+def _not_castable(df: DataFrame, columns: list[tuple[str, str, str]]) -> Column:
+    """Whether a value that staging casts to an int is none once rounded. NaN
+    is greater than any number."""
+    out = F.lit(False)
+    for _, source, target in columns:
+        if target == "int":
+            whole = F.rint(source) if isinstance(df.schema[source].dataType, FractionalType) else F.col(source).cast("long")
+            out = out | F.coalesce((whole > F.lit(2**31 - 1)) | (whole < F.lit(-(2**31))), F.lit(False))
+    return out
+
+
+def with_reasons(raw: DataFrame, columns: list[tuple[str, str, str]] = presets.STAGED_COLUMNS, name: str = "reasons") -> DataFrame:
+    """Every raw row with all the reasons why staging can't take it, an empty
+    list if there are none. No value stops the job."""
+    source = {staged: F.col(c) for staged, c, _ in columns}
+    missing = [F.when(source[c].isNull(), reason) for c, reason in zip(presets.REQUIRED_COLUMNS, presets.MISSING_REASONS)]
+    reasons = [
+        *missing,
+        F.when(source[presets.FARE_COLUMN] <= 0.0, "fare_not_positive"),
+        F.when(source[presets.DROPOFF_COLUMN] <= source[presets.PICKUP_COLUMN], "dropoff_not_after_pickup"),
+        F.when(_not_castable(raw, columns), "not_castable"),
+    ]
+    return raw.withColumn(name, F.array_compact(F.array(*reasons)))
+
+
 def _bucket(seed: str, tag: str, key: Column) -> Column:
     """Repeatable uniform value in [0, 1): the first 8 hex digits of
     md5('<seed>:<tag>:<key>') over 2^32."""

@@ -121,6 +121,16 @@ def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(presets.STAGED_MODEL)
 
 
+def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages every trip that can be staged, and stores the others in a
+    quarantine table with the reasons, so that they can be repaired."""
+    trips = S.with_reasons(_raw(spark, folder))
+    quarantine = posixpath.join(run_folder(spark, "rejected_trips"), "quarantine")
+    trips.filter(F.size("reasons") > 0).write.parquet(quarantine)
+    MODELS.publish_staging(trips.filter(F.size("reasons") == 0).drop("reasons"), NOW)
+    return spark.read.parquet(quarantine)
+
+
 def materialize_model(spark: SparkSession, folder: str) -> DataFrame:
     return MODELS.materialize_models(spark, _raw(spark, folder), NOW, run_folder(spark, "warehouse"))
 

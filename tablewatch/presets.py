@@ -52,6 +52,8 @@ REQUIRED_COLUMNS = [
     "trip_distance",
     "fare_amount",
 ]
+# Why a trip without one of them is set aside, in the same order.
+MISSING_REASONS = ["missing_pickup", "missing_dropoff", "missing_passenger_count", "missing_distance", "missing_fare"]
 # ... with a positive fare and a dropoff strictly after pickup.
 FARE_COLUMN = "fare_amount"
 PICKUP_COLUMN = "pickup_datetime"
