@@ -10,6 +10,9 @@ A test fails when any row offends it. Test types:
   null result passes.
 * ``positive_value``: rows whose non-null value is ``<= 0``.
 
+Callers may add types of their own: a name and a rule that says which values of
+the column offend.
+
 Like the suites, every test over one model is one aggregate of a single
 aggregation, so a model costs one scan. The detail listings (offending
 values, repeated values, non-positive rows) explode each row once per test
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
 from tablewatch.functions import round_to
+from tablewatch.operators.expectations import Rule, own_kinds
 from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
 from tablewatch.sources.tables import checkpointed
 
@@ -55,10 +59,14 @@ class ColumnTest:
     accepted_values: tuple[str, ...] | None
     quote: bool | None
     expression: str | None
+    # The rule of a type that the caller defines.
+    rule: Rule | None = None
 
 
-def load_tests(column_tests: DataFrame) -> list[ColumnTest]:
-    """Read the (small) declared tests table."""
+def load_tests(column_tests: DataFrame, kinds: dict[str, Rule] | None = None) -> list[ColumnTest]:
+    """Read the (small) declared tests table. ``kinds`` are the caller's own
+    test types."""
+    kinds = own_kinds(kinds, KNOWN_TESTS)
     cols = ["test_id", "model_name", "column_name", "test_name", "accepted_values", "quote", "expression"]
     rows = column_tests.select(*cols).limit(MAX_TESTS + 1).collect()
     if len(rows) > MAX_TESTS:
@@ -72,6 +80,7 @@ def load_tests(column_tests: DataFrame) -> list[ColumnTest]:
             None if r.accepted_values is None else tuple(r.accepted_values),
             r.quote,
             r.expression,
+            kinds.get(r.test_name),
         )
         for r in rows
     ]
@@ -89,7 +98,7 @@ def _accepted(test: ColumnTest, df: DataFrame) -> Column:
 
 
 def skip_reason(test: ColumnTest, target: Target | None) -> str | None:
-    if test.test_name not in KNOWN_TESTS:
+    if test.rule is None and test.test_name not in KNOWN_TESTS:
         return f"unknown test: {test.test_name}"
     if target is None:
         return f"unknown model: {test.model_name}"
@@ -119,6 +128,8 @@ def offends(test: ColumnTest, df: DataFrame) -> Column:
     """Row-level condition: this row counts against the test (for ``unique``,
     only non-null rows, which all count toward the total)."""
     c = F.col(test.column_name)
+    if test.rule is not None:
+        return F.coalesce(test.rule(c), F.lit(False))
     if test.test_name == NOT_NULL:
         return c.isNull()
     if test.test_name == ACCEPTED_VALUES:

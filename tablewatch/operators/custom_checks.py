@@ -7,17 +7,13 @@ over their targets, with the tolerance of their family.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.operators.contracts import load_tests
-from tablewatch.operators.expectations import load_specs
+from tablewatch.operators.expectations import Rule, load_specs
 from tablewatch.operators.targets import Target
 
-Rule = Callable[[Column], Column]
-
 SCHEMA = (
     "family string, check_id string, column_name string, row_count bigint, "
     "failing_rows bigint, failure_rate double, success boolean"

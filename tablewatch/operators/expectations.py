@@ -20,11 +20,16 @@ pass when the unrounded rate is at most ``1.0 - mostly`` (``mostly``
 defaults to 1.0) and fail on an empty table with a null rate. Reported rates
 and observed values are rounded half away from zero to 6 places. An unknown
 type, or a column the target lacks, is reported as skipped with its reason.
+
+Callers may add types of their own: a name and a rule that says which values of
+the column offend. They run in the same aggregation, with the tolerance of the
+first two.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import PySparkException
@@ -43,6 +48,9 @@ UNIQUE_PROPORTION = "expect_column_proportion_of_unique_values_to_be_between"
 KNOWN_TYPES = (NOT_NULL, BETWEEN, ROW_COUNT, UNIQUE_PROPORTION)
 ROW_CHECKS = (NOT_NULL, BETWEEN)
 
+# From a column to the condition under which its value offends.
+Rule = Callable[[Column], Column]
+
 # Specs are configuration; refuse a spec table that is clearly data.
 MAX_SPECS = 100_000
 
@@ -63,10 +71,29 @@ class Expectation:
     min_value: float | None
     max_value: float | None
     mostly: float | None
+    # The rule of a type that the caller defines.
+    rule: Rule | None = None
+
+    @property
+    def checks_rows(self) -> bool:
+        """Whether single rows can offend the check."""
+        return self.rule is not None or self.expectation_type in ROW_CHECKS
+
 
+def own_kinds(kinds: dict[str, Rule] | None, built_in: tuple[str, ...]) -> dict[str, Rule]:
+    """The caller's check kinds; none may take the name of a built-in one."""
+    taken = sorted(set(kinds or {}) & set(built_in))
+    if taken:
+        raise ValueError(f"built-in checks can't be redefined: {taken}")
+    return kinds or {}
 
-def load_specs(expectations: DataFrame, suite_name: str | None = None) -> list[Expectation]:
-    """Read the (small) spec table; one spec per distinct row, in suite order."""
+
+def load_specs(
+    expectations: DataFrame, suite_name: str | None = None, kinds: dict[str, Rule] | None = None
+) -> list[Expectation]:
+    """Read the (small) spec table; one spec per distinct row, in suite order.
+    ``kinds`` are the caller's own expectation types."""
+    kinds = own_kinds(kinds, KNOWN_TYPES)
     df = expectations
     if suite_name is not None:
         df = df.filter(F.col("suite_name") == suite_name)
@@ -84,6 +111,7 @@ def load_specs(expectations: DataFrame, suite_name: str | None = None) -> list[E
             _num(r.min_value),
             _num(r.max_value),
             _num(r.mostly),
+            kinds.get(r.expectation_type),
         )
         for r in rows
     ]
@@ -98,7 +126,7 @@ def _num(v):
 
 
 def skip_reason(spec: Expectation, df: DataFrame) -> str | None:
-    if spec.expectation_type not in KNOWN_TYPES:
+    if spec.rule is None and spec.expectation_type not in KNOWN_TYPES:
         return f"unknown expectation type: {spec.expectation_type}"
     if spec.expectation_type == ROW_COUNT:
         return None
@@ -110,7 +138,9 @@ def skip_reason(spec: Expectation, df: DataFrame) -> str | None:
 
 
 def violation(spec: Expectation, df: DataFrame) -> Column:
-    """Row-level condition: this row offends a not-null or range check."""
+    """Row-level condition: this row offends the check."""
+    if spec.rule is not None:
+        return F.coalesce(spec.rule(F.col(spec.column_name)), F.lit(False))
     missing = is_missing(df, spec.column_name)
     if spec.expectation_type == NOT_NULL:
         return missing
@@ -153,7 +183,7 @@ def _result_struct(spec: Expectation, target: Target, reason: str | None) -> Col
         )
     rows = F.col(_rows_name(target))
     t = spec.expectation_type
-    if t in ROW_CHECKS:
+    if spec.checks_rows:
         rate = F.try_divide(F.col(_agg_name("bad", spec)).cast("double"), rows.cast("double"))
         mostly = 1.0 if spec.mostly is None else spec.mostly
         success = F.coalesce(rate <= (F.lit(1.0) - F.lit(mostly)), F.lit(False))
@@ -191,7 +221,7 @@ def _rows_name(target: Target) -> str:
 
 def _aggregates(spec: Expectation, target: Target) -> list[Column]:
     df = target.base
-    if spec.expectation_type in ROW_CHECKS:
+    if spec.checks_rows:
         return [F.count_if(target.within(violation(spec, df))).alias(_agg_name("bad", spec))]
     return []
 
@@ -329,9 +359,12 @@ def run_every_check(specs: list[Expectation], targets: dict[str, Target]) -> Dat
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def run_suite(expectations: DataFrame, targets: dict[str, Target], suite_name: str) -> DataFrame:
-    """Every expectation of one suite over its whole target, one row each."""
-    specs = load_specs(expectations, suite_name)
+def run_suite(
+    expectations: DataFrame, targets: dict[str, Target], suite_name: str, kinds: dict[str, Rule] | None = None
+) -> DataFrame:
+    """Every expectation of one suite over its whole target, one row each.
+    ``kinds`` are the caller's own expectation types."""
+    specs = load_specs(expectations, suite_name, kinds)
     if not specs:
         spark = expectations.sparkSession
         return spark.createDataFrame([], RESULT_SCHEMA)
@@ -377,7 +410,7 @@ def suite_summary(results: DataFrame, expectations: DataFrame, run_id: str) -> D
 
 
 def offending_samples(specs: list[Expectation], targets: dict[str, Target], limit: int = 10) -> DataFrame | None:
-    """Up to ``limit`` offending rows per not-null or range check, in target
+    """Up to ``limit`` offending rows per check of single rows, in target
     key order: suite_name, position, sample_rank and the row as JSON plus its
     key columns. Pass only the checks that failed.
 
@@ -389,7 +422,7 @@ def offending_samples(specs: list[Expectation], targets: dict[str, Target], limi
     by_base: dict[int, list[tuple[Expectation, Target]]] = {}
     for spec in specs:
         target = targets.get(spec.table_name)
-        if target is None or spec.expectation_type not in ROW_CHECKS or skip_reason(spec, target.base) is not None:
+        if target is None or not spec.checks_rows or skip_reason(spec, target.base) is not None:
             continue
         by_base.setdefault(id(target.base), []).append((spec, target))
     parts = []
@@ -459,12 +492,13 @@ def suite_failures(
     suite_name: str | None = None,
     limit: int = 10,
     results: DataFrame | None = None,
+    kinds: dict[str, Rule] | None = None,
 ) -> DataFrame:
     """One failure record per failed expectation, with up to ``limit``
-    offending rows as JSON objects for not-null and range checks.
-    ``results`` may pass the suites' results when they are computed
-    already."""
-    specs = load_specs(expectations, suite_name)
+    offending rows as JSON objects for checks of single rows. ``results`` may
+    pass the suites' results when they are computed already; ``kinds`` are
+    the caller's own expectation types."""
+    specs = load_specs(expectations, suite_name, kinds)
     spark = expectations.sparkSession
     if not specs:
         return spark.createDataFrame([], FAILURE_SCHEMA)

@@ -32,3 +32,32 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     # At most n rows, so they can be broadcast.
     out = rows.join(F.broadcast(offsets), part == F.col("_part"))
     return out.select((F.col("_offset") + place + 1).cast("int").alias(name), *[F.col(c) for c in df.columns])
+
+
+def running_totals(df: DataFrame, keys: list[str], value: str, counts: list[str]) -> DataFrame:
+    """``df`` with two more columns per name in ``counts``: its total over the
+    group's rows up to this one in order of ``value`` (``<name>_so_far``), and
+    over the whole group (``<name>_total``). Keys are not null, and a group holds
+    each value once.
+
+    Groups may be larger than a task can take: ranges of the rows are totalled
+    apart, and each is offset by the ranges before.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, so that a range keeps its rows.
+    rows = stored(df.repartitionByRange(ranges, *keys, value).withColumn("_range", F.spark_partition_id()), "running_totals")
+    sizes = rows.groupBy(*keys, "_range").agg(*[F.sum(c).alias(c) for c in counts])
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys, "_range",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in counts],
+        *[F.sum(c).over(group).alias(f"{c}_total") for c in counts],
+    )
+    within = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.select("*", *[F.sum(c).over(within).alias(f"_{c}_within") for c in counts]).join(offsets, [*keys, "_range"])
+    return placed.select(
+        *df.columns,
+        *[(F.col(f"_{c}_before") + F.col(f"_{c}_within")).alias(f"{c}_so_far") for c in counts],
+        *[f"{c}_total" for c in counts],
+    )

@@ -24,11 +24,13 @@ from tablewatch.operators import expectations as E
 from tablewatch.operators import metrics as M
 from tablewatch.operators import reports as R
 from tablewatch.operators import staging as S
+from tablewatch.operators import distributions as DIST
 from tablewatch.operators.custom_checks import run_custom_checks
 from tablewatch.operators.incidents import alert_payloads as _alert_payloads
 from tablewatch.operators.incidents import build_incidents as _build_incidents
 from tablewatch.operators.incidents import incident_id as _incident_id
 from tablewatch.operators.incidents import union_failures as _union_failures
+from tablewatch.operators.overlap import failure_overlap as shared_faults
 from tablewatch.operators.segments import fault_segments as fault_sources
 from tablewatch.operators.suite_trend import suite_trend as load_by_load
 from tablewatch.operators.targets import Target, trip_targets
@@ -100,6 +102,11 @@ def ingest_trips(spark: SparkSession, folder: str) -> DataFrame:
     return TRIPS.ingest_trips(spark, table_path(folder, "taxi_trips"), target, RUN_ID, NOW)
 
 
+def ingest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Load deliveries whose columns have changed over time."""
+    return TRIPS.ingest_files(spark, paths, posixpath.join(run_folder(spark, "ingest_files"), "raw_trips"))
+
+
 def resolve_source(spark: SparkSession, folder: str) -> DataFrame:
     return TRIPS.resolve_source(_raw(spark, folder), "dev", NOW)
 
@@ -285,6 +292,31 @@ def fault_segments(spark: SparkSession, folder: str) -> DataFrame:
     return fault_sources(read_table(spark, folder, "expectations"), trips, presets.SEGMENT_COLUMNS)
 
 
+def failure_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed checks over trips that share offending trips."""
+    trips = {name: t for name, t in _targets(spark, folder).items() if name != presets.MART_MODEL}
+    specs = [s for s in E.load_specs(read_table(spark, folder, "expectations")) if s.table_name in trips and s.checks_rows]
+    tests = [t for t in _tests(spark, folder) if t.model_name == presets.STAGED_MODEL and t.test_name != C.UNIQUE]
+    results, suites, _ = QR.run_all_checks(tests, specs, trips)
+    failed = {r.test_id for r in results.where("status = 'failed'").collect()}
+    failed_specs = {(r.suite_name, r.position) for r in suites.where("status = 'failed'").collect()}
+    return shared_faults(
+        [s for s in specs if (s.suite_name, s.position) in failed_specs], [t for t in tests if t.test_id in failed], trips
+    )
+
+
+def load_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each load's measures lie from those of the week before."""
+    raw = _raw(spark, folder)
+    return DIST.load_drift(raw, [name for name, kind in raw.dtypes if kind == "double"])
+
+
+def suggest_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """A first suite for the cast trips, from their own values."""
+    rows = _targets(spark, folder)[presets.CAST_MODEL].rows()
+    return DIST.suggest_suite(rows, presets.CAST_MODEL, "suggested", ["trip_id"])
+
+
 def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return E.expect_not_null(_targets(spark, folder)[presets.CAST_MODEL], 1.0)
 
@@ -368,15 +400,20 @@ def union_failures(spark: SparkSession, folder: str) -> DataFrame:
     return _union_failures(C.contract_failures(results, RUN_ID), suites)
 
 
+# Check kinds of our own: flags are Y or N, vendors are known.
+OWN_EXPECTATIONS = {"expect_column_values_to_match_regex": lambda c: c.isNull() | ~c.cast("string").isin("Y", "N")}
+OWN_TESTS = {"relationships": lambda c: c.isNotNull() & ~F.coalesce(c.try_cast("double").isin(1.0, 2.0), F.lit(False))}
+
+
 def custom_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks of two kinds of our own: flags are Y or N, vendors are known."""
+    """The checks of our own kinds alone."""
     targets = _targets(spark, folder)
     return run_custom_checks(
         read_table(spark, folder, "expectations"),
         read_table(spark, folder, "column_tests"),
         targets,
-        {"expect_column_values_to_match_regex": lambda c: c.isNull() | ~c.cast("string").isin("Y", "N")},
-        {"relationships": lambda c: c.isNotNull() & ~F.coalesce(c.try_cast("double").isin(1.0, 2.0), F.lit(False))},
+        OWN_EXPECTATIONS,
+        OWN_TESTS,
     )
 
 
@@ -545,8 +582,9 @@ def append_incidents_json(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.get_json_object("line", "$.incident_id").alias("incident_id"), "line")
 
 
-def daily_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn | None = None) -> QR.RunReport:
-    """The whole daily job, and whether it succeeded."""
+def daily_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn | None = None, **options) -> QR.RunReport:
+    """The whole daily job, and whether it succeeded. ``options`` are further
+    arguments of the job, such as own check kinds."""
     work = run_folder(spark, "quality_run")
     store = posixpath.join(work, "incidents")
     _incidents(spark, folder).write.mode("error").parquet(store)
@@ -564,7 +602,21 @@ def daily_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn | None =
         NOW,
         AS_OF,
         diagnose,
+        **options,
+    )
+
+
+def diagnosed_run(spark: SparkSession, folder: str, diagnose: D.DiagnosisFn = D.replayed) -> DataFrame:
+    """The daily job with our own check kinds, each failure diagnosed by a
+    service; by default the one that answers from the replies on record.
+    Returns the new incidents and how each diagnosis came about."""
+    recorded = read_table(spark, folder, "diagnosis_replies")
+    report = daily_run(
+        spark, folder, diagnose, expectation_kinds=OWN_EXPECTATIONS, test_kinds=OWN_TESTS,
+        add_details=lambda requests: D.with_recorded_reply(requests, recorded),
     )
+    status = report.diagnoses.select(F.col("incident_key").alias("incident_id"), F.col("status").alias("diagnosis_status"))
+    return report.added.join(status, "incident_id")
 
 
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -45,6 +46,8 @@ class RunReport:
     ledger: dict = field(default_factory=dict)
     stage_errors: dict = field(default_factory=dict)
     checks_failed: bool = False
+    # The diagnosis of each failure and how it came about; None if no service was asked.
+    diagnoses: DataFrame | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -108,8 +111,17 @@ def quality_run(
     as_of: dt.date,
     diagnose: DiagnosisFn | None = None,
     dashboard_url: str = "http://localhost:8501",
+    expectation_kinds: dict[str, expectations.Rule] | None = None,
+    test_kinds: dict[str, expectations.Rule] | None = None,
+    add_details: Callable[[DataFrame], DataFrame] | None = None,
 ) -> RunReport:
-    """Run the whole job and return the incidents it added."""
+    """Run the whole job and return the incidents it added.
+
+    ``expectation_kinds`` and ``test_kinds`` are the caller's own checks; they
+    run and fail like the built-in ones. ``diagnose`` is asked about every
+    failure, by its report text, check and column names, and what
+    ``add_details`` adds: more columns on the same rows.
+    """
     report = RunReport(run_id, None)
     failures: list[DataFrame] = []
 
@@ -138,7 +150,9 @@ def quality_run(
     contract_results, suite_results = None, None
     try:
         contract_results, suite_results = run_check_families(
-            contracts.load_tests(column_tests), expectations.load_specs(expectations_table), cast_targets
+            contracts.load_tests(column_tests, test_kinds),
+            expectations.load_specs(expectations_table, kinds=expectation_kinds),
+            cast_targets,
         )
         contract_results = _persist(contract_results, posixpath.join(work, "contract_results"))
         suite_results = _persist(suite_results, posixpath.join(work, "suite_results"))
@@ -148,7 +162,7 @@ def quality_run(
         contract_results, suite_results = None, None
     try:
         if contract_results is None:
-            tests = contracts.load_tests(column_tests)
+            tests = contracts.load_tests(column_tests, test_kinds)
             found, broken = contracts.run_every_test(tests, cast_targets)
             found = found.unionByName(contracts.build_failure_rows(spark, broken))
             contract_results = _persist(found, posixpath.join(work, "contract_results_alone"))
@@ -161,10 +175,10 @@ def quality_run(
 
     try:
         if suite_results is None:
-            specs = expectations.load_specs(expectations_table)
+            specs = expectations.load_specs(expectations_table, kinds=expectation_kinds)
             suite_results = _persist(expectations.run_every_check(specs, cast_targets), posixpath.join(work, "suite_results_alone"))
         suite_failed = _persist(
-            expectations.suite_failures(expectations_table, cast_targets, run_id, results=suite_results),
+            expectations.suite_failures(expectations_table, cast_targets, run_id, results=suite_results, kinds=expectation_kinds),
             posixpath.join(work, "suite_failures"),
         )
         report.enter("suites", *_checked(suite_results))
@@ -190,13 +204,16 @@ def quality_run(
             "incident_key",
             incident_id(F.col("run_id"), F.col("check_type"), F.col("check_name"), F.col("column_name"), F.col("failure_rate")),
         )
-        replies = diagnose_failures(keyed.dropDuplicates(["incident_key"]), "incident_key", "report_text", diagnose)
+        keyed = keyed.dropDuplicates(["incident_key"])
+        requests = keyed if add_details is None else add_details(keyed)
+        details = ("check_name", "column_name", *[c for c in requests.columns if c not in keyed.columns])
+        replies = diagnose_failures(requests, "incident_key", "report_text", diagnose, details=details)
         replies = _persist(replies, posixpath.join(work, "replies"))
         recorded = replies.select(
             F.monotonically_increasing_id().alias("request_id"), "request_key", "reply_text", "error_kind"
         )
         validated = diagnosis_from_replies(recorded).join(recorded.select("request_id", "request_key"), "request_id")
-        diagnoses = validated.withColumnRenamed("request_key", "incident_key")
+        diagnoses = report.diagnoses = validated.withColumnRenamed("request_key", "incident_key")
     batch = build_incidents(context, diagnoses, now)
 
     added, outcome = store.append_incidents(spark, batch, store_path)

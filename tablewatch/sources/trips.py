@@ -69,6 +69,35 @@ def ingest_trips(
     )
 
 
+def as_declared(df: DataFrame, schema: str = presets.RAW_TRIP_SCHEMA) -> DataFrame:
+    """The rows under the declared names and types. Names match whatever their
+    case, an absent column is null and an unknown one is ignored."""
+    delivered = {c.lower(): c for c in df.columns}
+    declared = (field.split() for field in schema.split(", "))
+    return df.select(*[
+        (F.col(f"`{delivered[name.lower()]}`") if name.lower() in delivered else F.lit(None)).cast(kind).alias(name)
+        for name, kind in declared
+    ])
+
+
+def ingest_files(spark: SparkSession, paths: list[str], target_path: str) -> DataFrame:
+    """Load deliveries (Parquet files or folders) of differing forms into one raw
+    table, which replaces the one at ``target_path``, and return its rows. Each
+    row keeps the run id and load time that it was delivered with.
+
+    Each delivery's form is read from its footer; deliveries of one form then
+    share a scan, so the plan grows with the forms and not with the files.
+    """
+    forms: dict[tuple, list[str]] = {}
+    for path in paths:
+        form = tuple((f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema)
+        forms.setdefault(form, []).append(path)
+    rows = spark.createDataFrame([], presets.RAW_TRIP_SCHEMA)
+    for alike in forms.values():
+        rows = rows.unionByName(as_declared(spark.read.parquet(*alike)))
+    return spark.read.parquet(versions.publish(rows, target_path))
+
+
 def resolve_source(raw: DataFrame, target: str, now: dt.datetime) -> DataFrame:
     """The raw rows for a target: ``prod`` reads the loaded table unchanged;
     ``dev`` reads the file directly and stamps ``_run_id = 'dev-direct'`` and
