@@ -31,7 +31,7 @@ from pyspark.sql.types import DateType, FractionalType, NumericType, TimestampNT
 
 from tablewatch.functions import round_to
 from tablewatch.operators.expectations import Rule, own_kinds
-from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted
+from tablewatch.operators.targets import CompiledChecks, DistinctItem, Target, counted, value_typed
 from tablewatch.sources.tables import checkpointed
 
 NOT_NULL = "not_null"
@@ -145,10 +145,25 @@ def _name(test: ColumnTest, kind: str) -> str:
     return f"_test_{kind}_{abs(hash(test.test_id))}"
 
 
-def compile_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[list[CompiledChecks], list[tuple[ColumnTest, str]]]:
+def _repeats(test: ColumnTest, target: Target, group: list[Column]) -> DataFrame:
+    """The result of a uniqueness test in every group. Rows are first counted
+    per value, so that a frequent value is one row of the shuffle."""
+    base = target.base
+    value = F.when(target.within(F.col(test.column_name).isNotNull()), value_typed(base, test.column_name))
+    values = base.groupBy(*group, value.alias("_v")).agg(F.count_if(target.within(F.lit(True))).alias("_n"))
+    names = values.columns[: len(group)]
+    present = F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))), F.lit(0))
+    totals = values.groupBy(*names).agg(F.sum("_n").alias("_rows"), (present - F.count("_v")).alias("_repeats"))
+    return totals.select(*names, F.inline(F.array(_result(test, F.col("_repeats"), F.col("_rows")))))
+
+
+def compile_tests(
+    tests: list[ColumnTest], targets: dict[str, Target], group: list[Column] | None = None
+) -> tuple[list[CompiledChecks], list[tuple[ColumnTest, str]]]:
     """Tests compiled per distinct base table (one aggregation each; each
     uniqueness test a pass of its own), and the tests that are skipped with
-    their reasons."""
+    their reasons. With ``group``, every group is tested as a whole table and
+    the group columns lead each result row."""
     by_base: dict[int, list[tuple[ColumnTest, Target]]] = {}
     skipped: list[tuple[ColumnTest, str]] = []
     for test in tests:
@@ -164,8 +179,11 @@ def compile_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[
         rows_cols: dict[str, str] = {}
         aggs = []
         structs = []
-        items, columns, distinct_structs = [], {}, []
+        items, columns, distinct_structs, separate = [], {}, [], []
         for test, target in checks:
+            if test.test_name == UNIQUE and group:
+                separate.append(_repeats(test, target, group))
+                continue
             if test.test_name == UNIQUE:
                 key = _name(test, "u")
                 items.append(DistinctItem(key, target, test.column_name, F.col(test.column_name).isNotNull()))
@@ -180,7 +198,7 @@ def compile_tests(tests: list[ColumnTest], targets: dict[str, Target]) -> tuple[
                 aggs.append(F.count_if(target.within(F.lit(True))).alias(rows_cols[target.name]))
             aggs.append(F.count_if(target.within(offends(test, base))).alias(_name(test, "n")))
             structs.append(_result(test, F.col(_name(test, "n")), F.col(rows_cols[target.name])))
-        compiled.append(CompiledChecks(base, aggs, structs, [], [], items, list(columns.values()), distinct_structs))
+        compiled.append(CompiledChecks(base, aggs, structs, separate, list(group or []), items, list(columns.values()), distinct_structs))
     return compiled, skipped
 
 

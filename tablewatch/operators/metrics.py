@@ -224,11 +224,11 @@ def daily_mart(raw: DataFrame, now: dt.datetime) -> DataFrame:
     return _round_mart(trip_measures(raw, now), now)
 
 
-def load_marts(raw: DataFrame, now: dt.datetime, load_date: str = "load_date", loaded_at: str = "_loaded_at") -> DataFrame:
-    """The daily mart of every load date as if its rows were all there are;
-    ``load_date`` leads each row."""
-    keys = {load_date: F.to_date(F.col(loaded_at)), "trip_date": F.to_date(F.col(presets.PICKUP_COLUMN))}
-    return _round_mart(trip_measures(raw, now, keys), now, load_date)
+def load_marts(raw: DataFrame, now: dt.datetime, name: str, load: Column) -> DataFrame:
+    """The daily mart of every ``load`` (its date or run, for example) as if its
+    rows were all there are; the load leads each row under ``name``."""
+    keys = {name: load, "trip_date": F.to_date(F.col(presets.PICKUP_COLUMN))}
+    return _round_mart(trip_measures(raw, now, keys), now, name)
 
 
 def zone_mart(raw: DataFrame, now: dt.datetime, zone: str = presets.PICKUP_ZONE_COLUMN) -> DataFrame:

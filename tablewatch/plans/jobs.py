@@ -36,6 +36,7 @@ from tablewatch.operators.suite_trend import suite_trend as load_by_load
 from tablewatch.operators.targets import Target, trip_targets
 from tablewatch.plans import models as MODELS
 from tablewatch.plans import quality_run as QR
+from tablewatch.plans.backfill import backfill
 from tablewatch.sources import incidents as INC
 from tablewatch.sources import trips as TRIPS
 from tablewatch.sources import versions
@@ -64,11 +65,11 @@ def _targets(spark: SparkSession, folder: str, materialize_mart: bool = False) -
     return trip_targets(raw, NOW)
 
 
-def _built_targets(spark: SparkSession, folder: str) -> tuple[dict[str, Target], list[str]]:
+def _built_targets(raw: DataFrame) -> tuple[dict[str, Target], list[str]]:
     """Targets after building the models: the mart is materialised first and
     the checks read the stored mart. A model that fails to build is left out
     and reported."""
-    raw = _raw(spark, folder)
+    spark = raw.sparkSession
     targets = trip_targets(raw, NOW, mart=spark.createDataFrame([], MODELS.MART_SCHEMA))
     failed: list[str] = []
     try:
@@ -345,7 +346,7 @@ def _tests(spark: SparkSession, folder: str) -> list[C.ColumnTest]:
 
 
 def run_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    targets, failed = _built_targets(spark, folder)
+    targets, failed = _built_targets(_raw(spark, folder))
     results, broken = C.run_every_test(_tests(spark, folder), targets)
     failed = sorted({*failed, *broken})
     if failed:
@@ -358,7 +359,7 @@ def contract_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _test_counts(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    targets, _ = _built_targets(spark, folder)
+    targets, _ = _built_targets(_raw(spark, folder))
     tests = [t for t in _tests(spark, folder) if t.test_name == kind]
     return C.run_every_test(tests, targets)[0].filter(F.col("status") != "skipped").select("test_id", "failing_rows")
 
@@ -372,12 +373,12 @@ def test_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    targets, _ = _built_targets(spark, folder)
+    targets, _ = _built_targets(_raw(spark, folder))
     return C.accepted_values_violations(_tests(spark, folder), targets)
 
 
 def test_unique(spark: SparkSession, folder: str) -> DataFrame:
-    targets, _ = _built_targets(spark, folder)
+    targets, _ = _built_targets(_raw(spark, folder))
     return C.unique_violations(_tests(spark, folder), targets)
 
 
@@ -390,14 +391,26 @@ def test_positive(spark: SparkSession, folder: str) -> DataFrame:
 def union_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract and expectation failure of the run; both families
     share one aggregation per table."""
-    targets, failed = _built_targets(spark, folder)
-    ex = read_table(spark, folder, "expectations")
-    results, suite_results, broken = QR.run_all_checks(_tests(spark, folder), E.load_specs(ex), targets)
+    return _failures_of(_raw(spark, folder), read_table(spark, folder, "expectations"), _tests(spark, folder), RUN_ID)
+
+
+def _failures_of(raw: DataFrame, ex: DataFrame, tests: list[C.ColumnTest], run_id: str) -> DataFrame:
+    targets, failed = _built_targets(raw)
+    results, suite_results, broken = QR.run_all_checks(tests, E.load_specs(ex), targets)
     failed = sorted({*failed, *broken})
     if failed:
-        results = results.unionByName(C.build_failure_rows(spark, failed))
-    suites = E.suite_failures(ex, targets, RUN_ID, results=suite_results)
-    return _union_failures(C.contract_failures(results, RUN_ID), suites)
+        results = results.unionByName(C.build_failure_rows(raw.sparkSession, failed))
+    suites = E.suite_failures(ex, targets, run_id, results=suite_results)
+    return _union_failures(C.contract_failures(results, run_id), suites)
+
+
+def backfill_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents that daily runs would have stored for every past load."""
+    ex, tests = read_table(spark, folder, "expectations"), _tests(spark, folder)
+    store = posixpath.join(run_folder(spark, "backfill"), "incidents")
+    outcome = backfill(_raw(spark, folder), E.load_specs(ex), tests, store, lambda raw, run: _failures_of(raw, ex, tests, run))
+    _require(outcome)
+    return INC.read_store(spark, store)
 
 
 # Check kinds of our own: flags are Y or N, vendors are known.
