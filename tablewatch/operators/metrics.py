@@ -157,15 +157,47 @@ def _trip_p95(staged: DataFrame, keys: dict[str, Column]) -> DataFrame:
     return exact_percentiles(staged, keys, measures, 0.95)
 
 
-def daily_p95_approx(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 95th percentile per pickup date with a mergeable quantile
-    sketch (relative rank error about 1/accuracy), for days too large to sort."""
-    return staged.groupBy(_trip_date(presets.PICKUP_COLUMN)).agg(
-        F.percentile_approx(presets.FARE_COLUMN, 0.95, accuracy).alias("p95_fare"),
-        F.percentile_approx(presets.DISTANCE_COLUMN, 0.95, accuracy).alias("p95_distance"),
+# Values that a quantile sketch keeps per level: a rank error below 0.1%. Up to
+# as many values it is exact.
+SKETCH_SIZE = 4096
+
+
+def load_sketches(staged: DataFrame, run: str = "_run_id") -> DataFrame:
+    """A quantile sketch of fare and distance per pickup date and load run.
+
+    Sketches are small and merge, so a table of them takes a late load as new
+    rows: no trip of an earlier load is read again.
+    """
+    sketch = lambda c, name: F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(name)
+    return staged.groupBy(_trip_date(presets.PICKUP_COLUMN), run).agg(
+        sketch(presets.FARE_COLUMN, "fare_sketch"), sketch(presets.DISTANCE_COLUMN, "distance_sketch")
     )
 
 
+def p95_of_sketches(sketches: DataFrame) -> DataFrame:
+    """The 95th percentile of fare and distance per pickup date, as a value that
+    94% to 96% of the day's values don't exceed. Where ties or a small day leave
+    none, it is the smallest that 95% don't exceed."""
+    names = {"p95_fare": "fare_sketch", "p95_distance": "distance_sketch"}
+    merged = sketches.groupBy("trip_date").agg(*[F.kll_merge_agg_double(c, SKETCH_SIZE).alias(c) for c in names.values()])
+
+    def p95(sketch: str) -> Column:
+        size = F.kll_sketch_get_n_double(sketch)
+        at = lambda *shares: F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, shares)))
+        # Large sketches keep clear of the limits by their rank error.
+        found = F.when(size <= SKETCH_SIZE, at(0.94, 0.95, 0.96 + 1e-9)).otherwise(at(0.941, 0.95, 0.959))
+        # The value at 95% may cover more than 96%, and the one before it fit.
+        return F.when(size > 0, F.when(found[1] < found[2], found[1]).otherwise(found[0]))
+
+    return merged.select("trip_date", *[p95(c).alias(name) for name, c in names.items()])
+
+
+def daily_p95_approx(staged: DataFrame) -> DataFrame:
+    """Approximate 95th percentile per pickup date from mergeable sketches, for
+    days too large to sort."""
+    return p95_of_sketches(load_sketches(staged))
+
+
 def join_daily_quality(metrics: DataFrame, null_counts: DataFrame) -> DataFrame:
     """Attach raw counts to each clean daily row; the null-date row never matches."""
     return metrics.join(null_counts, "trip_date", "left").select(
