@@ -1,9 +1,7 @@
 """Column-level helpers shared by the operators.
 
 Everything here returns a :class:`pyspark.sql.Column` built from Spark's own
-functions, so the expressions stay inside whole-stage code generation.
-The one exception is :func:`is_json_object`, an Arrow-batched pandas UDF for
-the strict JSON test that no built-in expresses.
+functions, so no row leaves the JVM.
 """
 
 from tablewatch.functions.numeric import (

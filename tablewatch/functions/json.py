@@ -2,19 +2,8 @@
 
 from __future__ import annotations
 
-import json as _json
-import sys
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
-from pyspark import cloudpickle
-
-# The UDFs below run in Python workers. Shipping this module's code with them
-# (rather than a reference to it) means workers need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def json_options() -> dict[str, str]:
@@ -32,61 +21,22 @@ def row_json(*columns: str | Column) -> Column:
     return F.to_json(F.struct(*columns), json_options())
 
 
-def _reject_duplicates(pairs):
-    seen = {}
-    for key, value in pairs:
-        if key in seen:
-            raise ValueError("duplicate key")
-        seen[key] = value
-    return seen
-
-
-def _reject_constant(name):
-    raise ValueError(name)
-
-
-def _object_test(allow_nan: bool):
-    def check(text: str | None) -> bool:
-        if text is None:
-            return False
-        try:
-            value = _json.loads(
-                text,
-                object_pairs_hook=_reject_duplicates,
-                **({} if allow_nan else {"parse_constant": _reject_constant}),
-            )
-        except (ValueError, RecursionError):
-            return False
-        return isinstance(value, dict)
-
-    return check
-
-
-_strict_check = _object_test(allow_nan=False)
-_nan_check = _object_test(allow_nan=True)
-
-
-@pandas_udf(BooleanType())
-def _is_strict_json_object(texts: pd.Series) -> pd.Series:
-    return texts.map(_strict_check).astype(bool)
-
-
-@pandas_udf(BooleanType())
-def _is_json_object_allowing_nan(texts: pd.Series) -> pd.Series:
-    return texts.map(_nan_check).astype(bool)
-
-
 def is_json_object(text: Column, allow_nan: bool = False) -> Column:
     """True when ``text`` is exactly one JSON object: double-quoted strict
-    JSON, no duplicate keys, nothing but white space after it.
-
-    Spark's parsers accept trailing text (``try_parse_json``) or single
-    quotes and arrays (``from_json``), so the decision is made by Python's
-    strict parser in Arrow batches. ``allow_nan`` admits the bare ``NaN``,
-    ``Infinity`` and ``-Infinity`` literals that some writers emit.
+    JSON, no duplicate keys, nothing but white space after it. Null is false,
+    and so is what Spark can't hold: over 1,000 levels or digits.
+
+    Spark's parsers stop at the end of the first value and ignore the rest. So
+    the text is parsed as the first item of an array whose second is the
+    text's own hash, which the text can't contain: the hash is only found
+    there if the text was read to its end as one value. ``allow_nan`` admits
+    the bare ``NaN`` and ``Infinity`` literals that some writers emit.
     """
-    udf = _is_json_object_allowing_nan if allow_nan else _is_strict_json_object
-    return udf(text)
+    end = F.sha2(text, 256)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<variant>", options)
+    whole = (F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == end)
+    return F.coalesce(whole & F.schema_of_variant(items[0]).startswith("OBJECT"), F.lit(False))
 
 
 def utc_from_iso(text: Column) -> Column:
