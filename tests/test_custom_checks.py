@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablewatch.operators.contracts import load_tests
 from tablewatch.operators.custom_checks import run_custom_checks
+from tablewatch.operators.expectations import load_specs
 from tablewatch.operators.targets import Target
 from tablewatch.plans import jobs
+from tablewatch.plans.quality_run import run_all_checks
 from tablewatch.sources.tables import read_table
 
 SPECS = (
@@ -59,3 +63,29 @@ def test_an_uncastable_value_stops_only_the_tests_that_read_it(spark, sf001, tmp
     assert all(got[k] == want[k] for k in want.keys() - reads_it)
     (failure,) = [r for k, r in got.items() if k not in want]
     assert (failure.model_name, failure.column_name, failure.failure_rate) == ("stg_trips", "unknown", 1.0)
+
+
+def test_own_kinds_run_within_the_suites_and_column_tests(spark, sf001):
+    expectations, column_tests = read_table(spark, sf001, "expectations"), read_table(spark, sf001, "column_tests")
+    targets = jobs._targets(spark, sf001)
+    specs, tests = load_specs(expectations, kinds=jobs.OWN_EXPECTATIONS), load_tests(column_tests, jobs.OWN_TESTS)
+    results, suites, _ = run_all_checks(tests, specs, targets)
+    got = {("contract", r.test_id): (r.status, r.failure_rate) for r in results.collect()}
+    got |= {("expectation", f"{r.suite_name}#{r.position}"): (r.status, r.failure_rate) for r in suites.collect()}
+    alone = [r for r in jobs.custom_checks(spark, sf001).collect() if r.success is not None]
+    assert alone
+    for r in alone:
+        status, rate = got[r.family, r.check_id]
+        assert status == ("passed" if r.success else "failed") and rate == pytest.approx(r.failure_rate, abs=1e-6)
+    plain, plain_suites, _ = run_all_checks(load_tests(column_tests), load_specs(expectations), targets)
+    own = {(r.family, r.check_id) for r in alone}
+    for r in plain.collect():
+        assert ("contract", r.test_id) in own or got["contract", r.test_id] == (r.status, r.failure_rate)
+    for r in plain_suites.collect():
+        key = ("expectation", f"{r.suite_name}#{r.position}")
+        assert key in own or got[key] == (r.status, r.failure_rate)
+
+
+def test_built_in_kinds_cannot_be_redefined(spark, sf001):
+    with pytest.raises(ValueError, match="not_null"):
+        load_tests(read_table(spark, sf001, "column_tests"), {"not_null": lambda c: c.isNull()})
