@@ -2,14 +2,14 @@
 
 The model file is parsed and rebuilt: its normaliser, the mark for spaces, the
 scores or merge order of its pieces and the byte fallback. Whole texts are then
-encoded and decoded in batches on several threads. A share of them also goes
-through the SentencePiece library as it is, to verify that both agree.
+encoded and decoded in batches on several threads, and the ids of frequent words
+are remembered. Every text, or each of its words once, also goes through the
+SentencePiece library itself, to verify that both agree.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +21,10 @@ from sentencepiece import sentencepiece_model_pb2 as messages
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from tablewatch.llm.common import small_batches
+from tablewatch.llm.piece_memo import MOST, PieceMemo, encode_pieces
 
 #: Characters that are encoded at once. Longer texts are encoded in parts.
 BLOCK_CHARS = 200_000
-#: One text in so many, by its checksum, is verified.
-VERIFIED_SHARE = 16
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -74,9 +73,10 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
 
 class PieceCodec:
-    """Encodes and decodes batches of texts with one model."""
+    """Encodes and decodes batches of texts with one model. The ids of up to
+    ``remembered`` words, and as many older ones, are kept (0: none)."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, remembered: int = MOST) -> None:
         proto = messages.ModelProto.FromString(model)
         self.tokenizer = build_tokenizer(model)
         self.normalize = self.tokenizer.normalizer.normalize_str
@@ -91,9 +91,18 @@ class PieceCodec:
         usable = (p.piece for p in proto.pieces if p.type in (NORMAL, USER_DEFINED))
         across = any(MARK in p.lstrip(MARK) for p in usable)
         self.part_chars = None if across else BLOCK_CHARS // 10
+        sizes = {NORMAL: lambda p: len(p.encode()), USER_DEFINED: lambda p: len(p.encode()), BYTE: lambda p: 1}
+        self.token_bytes = np.array([sizes.get(p.type, lambda p: 0)(p.piece) for p in proto.pieces], np.int64)
+        # A text is put together from its words, if only spaces are changed.
+        plain = spec.add_dummy_prefix and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces
+        self.by_word = bool(remembered and self.part_chars and plain)
+        # Keys are words without the space mark before them.
+        self.words = PieceMemo(lambda word: self._ids([MARK + word])[0].tobytes(), remembered)
+        #: Words for which the SentencePiece library gives other ids.
+        self.disputed: set[str] = set()
 
     def _parts(self, text: str) -> list[str]:
-        text, parts = self.normalize(text) if text else "", []
+        parts = []
         while self.part_chars and len(text) > self.part_chars:
             end = text.find(MARK, self.part_chars)
             while end > 0 and text[end - 1] == MARK:
@@ -104,22 +113,46 @@ class PieceCodec:
             text = text[end:]
         return [*parts, text]
 
+    def _ids(self, parts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode and verify new words."""
+        ids, counts = encode_pieces(self.tokenizer, self.token_bytes, [MARK + word for word in words])
+        self.words.learn(words, ids, counts)
+        ends = np.cumsum(counts).tolist()
+        ids = ids.tolist()
+        for word, theirs, start, end in zip(words, self.judge.encode(words), [0, *ends], ends):
+            if theirs != ids[start:end]:
+                self.disputed.add(word)
+
+    def encode_verified(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """The ids of each text, and whether the SentencePiece library gives
+        the same. Texts with single spaces only are taken word by word, as no
+        piece reaches across; others are encoded and verified whole."""
+        normal = [self.normalize(text) if text else "" for text in texts]
+        by_word = [self.by_word and bool(text) and MARK * 2 not in text and text[-1] != MARK for text in normal]
+        cut = [text[1:].split(MARK) if words else self._parts(text) for text, words in zip(normal, by_word)]
+        if new := self.words.unknown(pieces for pieces, words in zip(cut, by_word) if words):
+            self._learn(new)
+        others = iter(self._ids([part for parts, words in zip(cut, by_word) if not words for part in parts]))
+        found = []
+        for text, pieces, words in zip(texts, cut, by_word):
+            if words:
+                ids = np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), "<u4")
+                found.append((ids, not self.disputed or self.disputed.isdisjoint(pieces)))
+            else:
+                ids = np.concatenate([next(others) for _ in pieces])
+                found.append((ids, self.judge.encode(text) == ids.tolist()))
+        return found
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        cut = [self._parts(text) for text in texts]
-        found = iter(self.tokenizer.encode_batch_fast([p for parts in cut for p in parts], add_special_tokens=False))
-        return [np.concatenate([np.array(next(found).ids, "<u4") for _ in parts]) for parts in cut]
+        return [ids for ids, _ in self.encode_verified(texts)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
-    def agrees(self, text: str, ids: np.ndarray) -> bool | None:
-        """Whether the SentencePiece library gives the same ids; null for the
-        texts that are not verified."""
-        if zlib.crc32(text.encode()) % VERIFIED_SHARE:
-            return None
-        return self.judge.encode(text) == ids.tolist()
-
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     """The texts, a few at a time; null counts as empty."""
@@ -134,33 +167,33 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
         yield block
 
 
-_CODECS: dict[str, PieceCodec] = {}
+_CODECS: dict[tuple[str, int], PieceCodec] = {}
 
 
-def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text", threads: int = 2) -> F.Column:
+def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text", threads: int = 2, remembered: int = MOST) -> F.Column:
     """A column of ``docs``: a struct of the text's ``ids``, the text
     ``decoded`` from them, and ``agrees``, whether the SentencePiece library
-    gives the same ids. One text in VERIFIED_SHARE is verified; for the others
-    ``agrees`` is null.
+    gives the same ids.
 
     Null and empty texts have no ids. The model file must lie at
     ``model_path`` on every executor; ``threads`` are used in each task.
+    Each Python worker remembers the ids of ``remembered`` words and as many
+    older ones, at about 200 bytes a word; 0 saves that memory.
     """
     small_batches(docs.sparkSession)
 
     @F.arrow_udf("ids array<int>, decoded string, agrees boolean")
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if model_path not in _CODECS:
+        if (key := (model_path, remembered)) not in _CODECS:
             os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
             with open(model_path, "rb") as file:
-                _CODECS[model_path] = PieceCodec(file.read())
-        codec = _CODECS[model_path]
+                _CODECS[key] = PieceCodec(file.read(), remembered)
+        codec = _CODECS[key]
         for texts in (block for batch in batches for block in _blocks(batch)):
-            ids = codec.encode(texts)
+            ids, agree = zip(*codec.encode_verified(texts))
             ends = np.cumsum([0, *map(len, ids)])
             flat = pa.array(np.concatenate(ids).astype(np.int32))
-            agree = [codec.agrees(text, x) for text, x in zip(texts, ids)]
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), pa.array(codec.decode(ids), pa.string()), pa.array(agree, pa.bool_())],
                 names=["ids", "decoded", "agrees"],

@@ -209,14 +209,10 @@ def test_sentencepiece_ids_equal_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = _docs(spark, [*texts, "  two  spaces ", "<s> <0x41> ▁"])
     judge = sentencepiece.SentencePieceProcessor(model_file=path)
-    verified = 0
     for r in docs.withColumn("found", sentencepiece_text.encode_and_decode(docs, path)).collect():
         ids = judge.encode(r.text or "")
         assert r.found.ids == ids and r.found.decoded == judge.decode(ids)
-        share = zlib.crc32((r.text or "").encode()) % sentencepiece_text.VERIFIED_SHARE == 0
-        assert r.found.agrees is (True if share else None)
-        verified += share
-    assert verified
+        assert r.found.agrees is True
     assert docs.limit(0).select(sentencepiece_text.encode_and_decode(docs, path)).count() == 0
 
 
@@ -245,6 +241,21 @@ def test_small_models_encode_like_the_library(kind, monkeypatch):
     assert codec.decode(ids) == judge.decode([x.tolist() for x in ids])
 
 
+def test_every_text_is_verified_by_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = [f"the river {i}" + "  " * (i % 3 == 0) for i in range(60)]
+    for remembered in (0, 20, 1000):
+        codec = sentencepiece_text.PieceCodec(model, remembered)
+        assert all(agrees is True for _, agrees in codec.encode_verified(texts))
+        # A library that gives other ids for one word, made up for the test.
+        codec, judge = sentencepiece_text.PieceCodec(model, remembered), codec.judge
+        other = lambda text: judge.encode(text) + [5] * ("17" in text)
+        codec.judge = type("Judge", (), {"encode": lambda self, x: other(x) if isinstance(x, str) else [other(t) for t in x]})()
+        for _ in range(2):
+            assert [i for i, (_, agrees) in enumerate(codec.encode_verified(texts)) if not agrees] == [17]
+
+
 def test_secrets_equal_a_plain_search_and_blobs_are_read_once(spark):
     key = "0123456789abcdef" * 2
     texts = [f"é token: abcdef {key}", "PASSWORD=short", f"AKIA{'A1' * 9} api_key='a/b+c='", None, "", "token: secret: abcdefgh", f"é token: abcdef {key}"]
