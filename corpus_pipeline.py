@@ -69,9 +69,11 @@ def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Per document its SentencePiece ids, and whether they give its text."""
+    """Per document its SentencePiece ids, whether they give its text, and
+    whether the SentencePiece library itself finds the same ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = docs.select("doc_id", "text", sentencepiece_text.encode_and_decode(docs, model).alias("found"))
+    # Workers that still hold the memory of earlier stages remember no words.
+    found = docs.select("doc_id", "text", sentencepiece_text.encode_and_decode(docs, model, remembered=0).alias("found"))
     return found.select(
         "doc_id",
         F.size("found.ids").cast("long").alias("n_tokens"),

@@ -37,3 +37,9 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d), (None, e), (3, e), (2, e), (2, e), (4, f)]
     kept = corpus_pipeline.one_of_each(spark, _docs(spark, [(i, text, "en") for i, text in rows]), "")
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, None), (b, None), (c, 1), (d, 1), (e, 2), (f, 4)]
+
+
+def test_ids_of_every_text_are_verified(spark):
+    rows = [(i, f"the river {i} " * (i % 4), "en") for i in range(40)] + [(50, None, "en")]
+    found = corpus_pipeline.token_ids(spark, _docs(spark, rows), "").collect()
+    assert len(found) == 41 and all(r.agrees is True and r.round_trip for r in found)
