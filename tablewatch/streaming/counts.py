@@ -67,6 +67,21 @@ def latest_epoch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 RAW_COUNTS_SCHEMA = "trip_date date, raw_total bigint, null_fare_count bigint, null_distance_count bigint"
 
 
+#: Bytes of files that a micro-batch takes, one file at least.
+BATCH_BYTES = 1 << 30
+
+
+def _arriving_files(spark: SparkSession, schema: str, source: str, glob: str | None, files_per_batch: int | None) -> DataFrame:
+    """The rows of arriving Parquet files. A micro-batch has a fixed cost, so it
+    takes files by their size, and many small files don't make many batches;
+    ``files_per_batch`` limits their number instead."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(source)
+
+
 def _trigger(writer, every: str | None):
     """Run until the files present are processed, or keep running with a
     micro-batch every ``every`` (for example '60 seconds')."""
@@ -79,16 +94,13 @@ def raw_counts_query(
     sink: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     every: str | None = None,
 ):
     """Start the raw-counts stream over trip files arriving in ``source_dir``
     (a folder or a path glob such as ``landing/load*``; ``glob`` filters
     file names) and run it until every file present has been processed."""
-    reader = spark.readStream.schema(presets.RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    trips = reader.parquet(source_dir)
+    trips = _arriving_files(spark, presets.RAW_TRIP_SCHEMA, source_dir, glob, files_per_batch)
     counts = trips.groupBy(F.to_date(presets.RAW_PICKUP_COLUMN).alias("trip_date")).agg(
         F.count(F.lit(1)).alias("raw_total"),
         F.count_if(F.col(presets.RAW_FARE_COLUMN).isNull()).alias("null_fare_count"),
@@ -116,18 +128,14 @@ def incident_feed_query(
     quarantine: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     every: str | None = None,
 ):
     """Start the incident-feed stream over log-line files (line_id, log_file,
     line) arriving in ``log_dir``. Malformed lines are appended to
     ``quarantine`` with their line ids; blank lines are dropped; accepted
     incidents are counted per (created date, severity)."""
-    reader = spark.readStream.schema(LOG_TABLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    lines = reader.parquet(log_dir)
-    parsed = parse_log_lines(lines)
+    parsed = parse_log_lines(_arriving_files(spark, LOG_TABLE_SCHEMA, log_dir, glob, files_per_batch))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()

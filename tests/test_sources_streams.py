@@ -131,6 +131,15 @@ def test_raw_counts_stream_resumes_without_double_counting(spark, sf001):
     assert sorted(map(tuple, again.collect()), key=repr) == expected
 
 
+def test_small_files_share_a_micro_batch(spark, sf001):
+    for name, stream in (("taxi_trips", STREAM.raw_counts_stream), ("incident_log", STREAM.incident_feed)):
+        work = _fresh()
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(12).write.parquet(os.path.join(work, "landing"))
+        folders = ("sink", "checkpoint") if name == "taxi_trips" else ("sink", "quarantine", "checkpoint")
+        stream(spark, os.path.join(work, "landing"), *[os.path.join(work, x) for x in folders])
+        assert [x for x in os.listdir(os.path.join(work, "sink")) if x.startswith("epoch=")] == ["epoch=000000000000"]
+
+
 def test_incident_feed_equals_batch(spark, odd):
     log = spark.read.parquet(f"{odd}/incident_log.parquet")
     work = _fresh()
