@@ -86,7 +86,7 @@ class ByteLevelEncoder:
         self.tokenizer, self.added = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.letters = _SplitterLetters(self.split)
-        self.line_break = self.letters[ord("\n")]
+        self.line_break, self.space = self.letters[ord("\n")], self.letters[ord(" ")]
         self.tokens = PieceMemo(lambda word: b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)]))
         self.starts = PieceMemo(self._piece)
         self.pieces = PieceMemo(self._after_space)
@@ -95,6 +95,11 @@ class ByteLevelEncoder:
         return b"".join([self.tokens[word] for word, _ in self.split(text)]) if text else b""
 
     def _after_space(self, piece: str) -> bytes:
+        word = piece.rstrip(".,;:!?")
+        if word.isascii() and word.isalpha():
+            # The splitter writes these letters as they are.
+            ids = self.tokens[self.space + word]
+            return ids if word == piece else ids + self.tokens[piece[len(word) :]]
         if not piece or piece[0].isspace():
             raise _SpaceMeetsSpace
         return self._piece(piece, " ")
