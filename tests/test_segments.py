@@ -51,3 +51,34 @@ def test_latest_trips_of_its_own_output_changes_nothing(spark, sf001):
     assert latest_trips(once).exceptAll(once).isEmpty()
     plan = once._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_latest_trips_sorts_whole_rows_only_after_the_shuffle(spark, sf001):
+    once = jobs.latest_trips(spark, sf001)
+    once.collect()
+    final = once._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Without records delivered very often, whole rows are read once.
+    sorting, none = final.split("FileScan")
+    assert "Sort" in sorting and "Sort" not in sorting.rsplit("Exchange", 1)[1]
+    assert "EmptyRelation" in none
+
+
+def test_latest_trips_keeps_the_newest_row_of_records_delivered_very_often(spark):
+    from tablewatch.operators.metrics import BUSY_ROWS, latest_trips
+
+    n = 2 * BUSY_ROWS + 10
+    # Made up for the test: one trip has every even row, each other trip two rows.
+    rows = spark.range(n, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, -1, id div 4) AS trip_id",
+        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id div 4) AS _loaded_at",
+        "lpad(id, 9, '0') AS _run_id",
+        "id AS fare",
+    ).unionByName(
+        spark.range(1).selectExpr("null AS trip_id", "null AS _loaded_at", "'0' AS _run_id", "-5L AS fare")
+    )
+    got = {r.trip_id: r.fare for r in latest_trips(rows).collect()}
+    newest = {}
+    for i in range(n):
+        newest[-1 if i % 2 == 0 else i // 4] = i
+    assert got == newest | {None: -5}
+    assert latest_trips(rows).count() == len(newest) + 1
